@@ -19,15 +19,22 @@ the population standard deviations,
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 
+# The per-group solve runs in Python workers; ship this module's functions with
+# the task instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _mean_name(i: int) -> str:
     return f"_mean_{i}"
 

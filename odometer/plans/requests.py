@@ -100,14 +100,18 @@ def predictions_of(table: DataFrame) -> DataFrame:
     return table.filter(F.col(PREDICTION).isNotNull()).select(REQUEST_KEY, REQUEST_TIME, PREDICTION)
 
 
-def upsert_predictions(fitted, requests: DataFrame, table_path: str, quarantine_path: str, buckets: int = 32) -> None:
+def upsert_predictions(
+    fitted, requests: DataFrame, table_path: str, quarantine_path: str, buckets: int = 32, quarantine_all: bool = False
+) -> None:
     """Score the latest version of each request and upsert it into the predictions table.
 
-    A latest version lacking a feature goes to the quarantine table and is
-    stored without a prediction, hiding any older prediction of that request.
+    A latest version lacking a feature is stored without a prediction, hiding
+    any older prediction of that request, and goes to the quarantine table
+    (with ``quarantine_all``, every incomplete version does).
     """
     latest = latest_versions(requests, REQUEST_KEY, REQUEST_TIME)
-    incomplete = latest.filter(~all_present(latest, FEATURES))
+    pool = distinct_versions(requests, REQUEST_KEY, REQUEST_TIME) if quarantine_all else latest
+    incomplete = pool.filter(~all_present(pool, FEATURES))
     append_distinct(incomplete, quarantine_path, [REQUEST_KEY, REQUEST_TIME])
     upsert_latest(score_versions(fitted, latest), table_path, REQUEST_KEY, REQUEST_TIME, [PREDICTION], buckets)
 
