@@ -135,3 +135,51 @@ def measured_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:
     pairs = measured.join(predictions, REQUEST_KEY, "inner").withColumn("month", utc_month(F.col("measured_at")))
     metrics = evaluate(pairs, label="measured_mpg", by=["month"])
     return metrics.select("month", F.col("n_rows").alias("n_pairs"), "mse", "mae", "r2")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_FEATURES_PRESENT_SQL = " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("Engine_Disp", "Accelerate") else "") for c in FEATURES
+)
+
+LATEST_REQUEST_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (request_id, requested_at) * FROM score_requests),
+     n AS (SELECT request_id, COUNT(*) AS n_versions FROM v GROUP BY request_id),
+     l AS (SELECT * FROM v QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY requested_at DESC) = 1)
+SELECT l.*, n.n_versions FROM l JOIN n USING (request_id)
+"""
+
+UNSEEN_ORIGIN_REQUESTS_SQL = f"""
+WITH l AS (SELECT request_id, Origin FROM score_requests
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY requested_at DESC) = 1),
+     known AS (SELECT DISTINCT Origin FROM spec_records WHERE {" AND ".join(
+         f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("MPG", "Engine_Disp", "Accelerate") else "")
+         for c in ["MPG", *FEATURES, "Origin", "car_name"])})
+SELECT request_id, Origin, CASE WHEN Origin IS NULL THEN 'null' ELSE 'unseen' END AS reason
+FROM l WHERE Origin IS NULL OR Origin NOT IN (SELECT Origin FROM known)
+"""
+
+MEASUREMENT_CONSENSUS_SQL = """
+SELECT m.request_id, COUNT(*) AS n_measurements, COUNT(DISTINCT lower(trim(lab_code))) AS n_labs,
+       AVG(measured_mpg) AS mean_mpg, MIN(measured_mpg) AS min_mpg, MAX(measured_mpg) AS max_mpg,
+       MAX(measured_at) AS last_measured_at,
+       bool_or(r.request_id IS NOT NULL) AS has_request
+FROM mpg_measurements m
+LEFT JOIN (SELECT DISTINCT request_id FROM score_requests) r ON r.request_id = m.request_id
+WHERE measured_mpg IS NOT NULL
+GROUP BY m.request_id
+"""
+
+REQUEST_VOLUME_DAILY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (request_id, requested_at) * FROM score_requests),
+     f AS (SELECT request_id, MIN(requested_at) AS first_at FROM v GROUP BY request_id)
+SELECT CAST(v.requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       COUNT(*) AS n_versions,
+       COUNT(DISTINCT v.request_id) AS n_requests,
+       COUNT(*) FILTER (WHERE v.requested_at > f.first_at) AS n_resent,
+       COUNT(*) FILTER (WHERE NOT ({_FEATURES_PRESENT_SQL})) AS n_incomplete
+FROM v JOIN f USING (request_id)
+GROUP BY 1
+"""

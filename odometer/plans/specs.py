@@ -171,3 +171,118 @@ def redelivered_loads(spark: SparkSession, folder: str) -> DataFrame:
         )
         .filter(F.col("n_loads") >= 2)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names): what the
+# jobs above return, stated declaratively; the tests compare the two.
+
+_CONTENT_LIST = ", ".join(CONTENT)
+
+
+def _present_sql(columns, doubles=("MPG", "Engine_Disp", "Accelerate")) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else ""))
+    return " AND ".join(parts)
+
+
+COMPLETE_CONTENT_SQL = _present_sql(CONTENT)
+
+CLEANED_ROWS_SQL = f"SELECT DISTINCT {_CONTENT_LIST} FROM spec_records WHERE {COMPLETE_CONTENT_SQL}"
+
+ROW_COUNT_SQL = "SELECT CAST(COUNT(*) AS BIGINT) AS n_rows FROM spec_records"
+
+GROUP_COUNT_SQL = "SELECT Origin, COUNT(*) AS count FROM spec_records GROUP BY Origin"
+
+SORT_BY_COUNT_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count, Origin NULLS FIRST) AS INTEGER) AS rank, Origin, count
+FROM (SELECT Origin, COUNT(*) AS count FROM spec_records GROUP BY Origin)
+"""
+
+DISTINCT_RAW_ROWS_SQL = "SELECT DISTINCT * FROM spec_records"
+
+COMPLETE_RAW_ROWS_SQL = f"SELECT * FROM spec_records WHERE {_present_sql(CONTENT + ['source_file', 'loaded_at'])}"
+
+CLEANING_COUNTS_SQL = f"""
+WITH g AS (SELECT {_CONTENT_LIST}, COUNT(*) AS copies FROM spec_records GROUP BY ALL)
+SELECT CAST(SUM(copies) AS BIGINT) AS raw_rows,
+       CAST(COUNT(*) AS BIGINT) AS distinct_rows,
+       CAST(COUNT(*) FILTER (WHERE {COMPLETE_CONTENT_SQL}) AS BIGINT) AS complete_rows
+FROM g
+"""
+
+FIRST_CLEANED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY {_CONTENT_LIST}) AS INTEGER) AS rank, {_CONTENT_LIST}
+  FROM ({CLEANED_ROWS_SQL})
+) WHERE rank <= 20
+"""
+
+NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE x IS NULL) AS n_null,
+       COUNT(*) FILTER (WHERE isnan(x)) AS n_nan,
+       COUNT(DISTINCT v) AS n_distinct, MIN(v) AS min_value, MAX(v) AS max_value,
+       AVG(v) AS mean, STDDEV_SAMP(v) AS stddev_samp
+FROM (SELECT CAST({c} AS DOUBLE) AS x, CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS v
+      FROM spec_records)"""
+    for c in NUMERIC
+)
+
+REPEATED_RAW_ROWS_SQL = "SELECT *, COUNT(*) AS copies FROM spec_records GROUP BY ALL HAVING COUNT(*) >= 2"
+
+INCOMPLETE_RAW_ROWS_SQL = f"""
+SELECT *, concat_ws(',', {", ".join(f"CASE WHEN NOT ({_present_sql([c])}) THEN '{c}' END" for c in CONTENT)}) AS null_columns
+FROM spec_records WHERE NOT ({COMPLETE_CONTENT_SQL})
+"""
+
+MPG_BY_YEAR_ORIGIN_SQL = f"""
+SELECT Year, Origin, COUNT(*) AS n_rows, AVG(MPG) AS avg_mpg, MIN(MPG) AS min_mpg, MAX(MPG) AS max_mpg
+FROM ({CLEANED_ROWS_SQL}) GROUP BY Year, Origin
+"""
+
+TOP_CAR_NAMES_SQL = """
+WITH g AS (SELECT car_name, COUNT(*) AS n_rows FROM spec_records WHERE car_name IS NOT NULL GROUP BY car_name),
+     t AS (SELECT COUNT(*) AS total FROM spec_records)
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_rows DESC, car_name) AS INTEGER) AS rank, car_name, n_rows,
+         CAST(n_rows AS DOUBLE) / total AS share
+  FROM g, t
+) WHERE rank <= 20
+"""
+
+TOP_MODELS_BY_MPG_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_mpg DESC, car_name) AS INTEGER) AS rank, car_name, n_rows, avg_mpg
+  FROM (SELECT car_name, COUNT(*) AS n_rows, AVG(MPG) AS avg_mpg FROM ({CLEANED_ROWS_SQL}) GROUP BY car_name)
+  WHERE n_rows >= 30
+) WHERE rank <= 10
+"""
+
+FEATURE_CORRELATIONS_SQL = f"WITH c AS ({CLEANED_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN STDDEV_POP({a}) > 0 AND STDDEV_POP({b}) > 0 THEN {'1.0' if a == b else f'CORR({a}, {b})'} END AS corr
+FROM c"""
+    for a in NUMERIC
+    for b in NUMERIC
+)
+
+DAILY_LOAD_VOLUME_SQL = f"""
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       COUNT(DISTINCT (source_file, loaded_at)) AS n_loads,
+       COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE {COMPLETE_CONTENT_SQL}) AS n_complete
+FROM spec_records GROUP BY 1
+"""
+
+REDELIVERED_LOADS_SQL = """
+SELECT source_file, COUNT(DISTINCT loaded_at) AS n_loads, MIN(loaded_at) AS first_loaded_at,
+       MAX(loaded_at) AS last_loaded_at, COUNT(*) AS n_rows
+FROM spec_records GROUP BY source_file HAVING COUNT(DISTINCT loaded_at) >= 2
+"""
+
+DAY_ORIGIN_COUNTS_SQL = """
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, Origin, COUNT(*) AS n_rows
+FROM spec_records GROUP BY 1, 2
+"""
