@@ -81,3 +81,32 @@ def append_distinct(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     if existing is not None:
         fresh = fresh.join(existing.select(*key), list(key), "left_anti")
     fresh.write.mode("append").parquet(path)
+
+
+def row_bucket(columns: Sequence[str], buckets: int):
+    """Hash bucket of a row's values in ``columns``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int = 16) -> None:
+    """Write distinct rows as a table laid out in hash buckets of ``key`` (replacing ``path``)."""
+    laid_out = rows.withColumn(BUCKET, row_bucket(key, buckets))
+    laid_out.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def insert_new_rows(rows: DataFrame, path: str, key: Sequence[str], buckets: int = 16) -> None:
+    """Insert the rows whose ``key`` the bucketed table at ``path`` does not hold yet.
+
+    Only the buckets the new rows fall into are read (a semi-join on the
+    bucket column prunes the others), nothing is rewritten, and inserting
+    the same rows again adds nothing.
+    """
+    key = list(key)
+    fresh = rows.dropDuplicates(key).withColumn(BUCKET, row_bucket(key, buckets))
+    existing = read_existing(rows.sparkSession, path)
+    if existing is not None:
+        touched = fresh.select(BUCKET).distinct()
+        # At most ``buckets`` rows: a broadcast of fixed size.
+        held = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*key, BUCKET)
+        fresh = fresh.join(held, [*key, BUCKET], "left_anti")
+    fresh.repartition(buckets, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)

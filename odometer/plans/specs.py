@@ -7,6 +7,8 @@ metadata (source_file, loaded_at) is not kept.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ from odometer.columns import CONTENT, FEATURES, LABEL
 from odometer.functions.values import all_present, utc_date
 from odometer.operators import cleaning, profiling
 from odometer.plans.prepare import raw_specs, write_cleaned
+from odometer.operators.upsert import BUCKET, insert_new_rows, write_bucketed
 from odometer.sources import tables
 from odometer.workspace import run_folder
 
+# Loads at or after this instant (2026-04-01 00:00:00 UTC) are merged into the table built from earlier loads.
+MERGE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
 NUMERIC = [LABEL, *FEATURES]
 
 
@@ -78,6 +84,27 @@ def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     return tables.parquet_scan(spark, target)
 
 
+def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table built from loads before the cutoff, then merged with the cleaned later loads.
+
+    The first state is written as a table in hash buckets of the nine content
+    values; the merge inserts only cleaned rows the table does not hold,
+    reading just the buckets they fall into and rewriting nothing.
+    """
+    table = f"{run_folder(spark, 'incremental_clean_merge')}/cleaned"
+    return merge_after_cutoff(raw_specs(spark, folder), table, MERGE_CUTOFF)
+
+
+def merge_after_cutoff(raw: DataFrame, table: str, cutoff: datetime) -> DataFrame:
+    """Write the cleaned rows loaded before ``cutoff`` to ``table``, merge in the later ones, return the table."""
+    instant = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
+    before = cleaning.clean(raw.filter(F.col("loaded_at") < instant), CONTENT)
+    after = cleaning.clean(raw.filter(F.col("loaded_at") >= instant), CONTENT)
+    write_bucketed(before, table, CONTENT)
+    insert_new_rows(after, table, CONTENT)
+    return raw.sparkSession.read.parquet(table).drop(BUCKET)
+
+
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Schema (position, column_name, data_type) and row count of the written cleaned table."""
     written = write_cleaned(spark, folder, run_folder(spark, "parquet_scan"))

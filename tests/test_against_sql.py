@@ -11,6 +11,7 @@ from tests.conftest import ODD, SMALL
 CASES = [
     (specs.clean_spec_records, specs.CLEANED_ROWS_SQL),
     (specs.parquet_sink, specs.CLEANED_ROWS_SQL),
+    (specs.incremental_clean_merge, specs.CLEANED_ROWS_SQL),
     (specs.row_count, specs.ROW_COUNT_SQL),
     (specs.group_count, specs.GROUP_COUNT_SQL),
     (specs.sort_by_count, specs.SORT_BY_COUNT_SQL),

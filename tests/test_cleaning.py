@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import Row
 
+from odometer.columns import CONTENT
 from odometer.operators import cleaning, profiling
-from odometer.operators.upsert import upsert_latest
+from odometer.operators.upsert import insert_new_rows, upsert_latest
+from odometer.plans.prepare import raw_specs
+from odometer.plans.specs import merge_after_cutoff
 from odometer.sources import csv_lines
+from tests.conftest import SMALL
 
 NAN = float("nan")
 
@@ -114,3 +120,15 @@ def test_upsert_keeps_the_newest_version_and_is_idempotent(spark, scratch):
     upsert_latest(spark.createDataFrame([(1, 4, 9.0), (2, 7, None), (3, 1, 3.0)], schema), table, "k", "t", ["v"], buckets=4)
     again = {r.k: (r.t, r.v) for r in spark.read.parquet(table).collect()}
     assert again == state and spark.read.parquet(table).count() == 3
+
+
+def test_incremental_merge_equals_full_cleaning_for_any_cutoff(spark, scratch):
+    raw = raw_specs(spark, SMALL)
+    full = sorted(map(tuple, cleaning.clean(raw, CONTENT).collect()), key=repr)
+    for i, cutoff in enumerate([datetime(2026, 2, 1, tzinfo=timezone.utc), datetime(2026, 6, 1, tzinfo=timezone.utc)]):
+        table = f"{scratch}/t{i}"
+        merged = merge_after_cutoff(raw, table, cutoff)
+        assert sorted(map(tuple, merged.collect()), key=repr) == full
+        later = cleaning.clean(raw.filter(raw.loaded_at >= cutoff), CONTENT)
+        insert_new_rows(later, table, CONTENT)
+        assert spark.read.parquet(table).count() == len(full)
