@@ -31,12 +31,23 @@ def latest_request_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_origin_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Current requests whose Origin is null or absent from the cleaned training data, with the reason."""
+    """Current requests whose Origin is null or absent from the cleaned training data, with the reason.
+
+    One left join against the distinct cleaned Origin values (a small side,
+    which adaptive execution broadcasts once it has measured it) marks both
+    cases in a single pass over the current versions.
+    """
     current = latest_versions(requests_table(spark, folder), REQUEST_KEY, REQUEST_TIME).select(REQUEST_KEY, CATEGORY)
-    known = cleaned_rows(spark, folder).select(CATEGORY).distinct()
-    unseen = current.filter(F.col(CATEGORY).isNotNull()).join(known, CATEGORY, "left_anti")
-    missing = current.filter(F.col(CATEGORY).isNull())
-    return missing.withColumn("reason", F.lit("null")).unionByName(unseen.withColumn("reason", F.lit("unseen")))
+    known = cleaned_rows(spark, folder).select(CATEGORY).distinct().withColumn("_known", F.lit(True))
+    return (
+        current.join(known, CATEGORY, "left")
+        .filter(F.col("_known").isNull())
+        .select(
+            REQUEST_KEY,
+            CATEGORY,
+            F.when(F.col(CATEGORY).isNull(), F.lit("null")).otherwise(F.lit("unseen")).alias("reason"),
+        )
+    )
 
 
 def measurement_consensus(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,14 +76,20 @@ def request_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     minimum and subtracted from the day's versions.
     """
     raw = requests_table(spark, folder)
-    versions = distinct_versions(raw, REQUEST_KEY, REQUEST_TIME)
+    # Both branches start from the same narrow projection, so Spark computes the
+    # distinct versions once and reuses that shuffle.
+    versions = distinct_versions(
+        raw.select(REQUEST_KEY, REQUEST_TIME, (~all_present(raw, FEATURES)).alias("_incomplete")),
+        REQUEST_KEY,
+        REQUEST_TIME,
+    )
     per_day = (
         versions.withColumn("day", utc_date(F.col(REQUEST_TIME)))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("n_versions"),
             F.count_distinct(REQUEST_KEY).alias("n_requests"),
-            F.count_if(~all_present(raw, FEATURES)).alias("n_incomplete"),
+            F.count_if(F.col("_incomplete")).alias("n_incomplete"),
         )
     )
     firsts = (
