@@ -19,6 +19,7 @@ from odometer.operators.cleaning import clean
 from odometer.operators.evaluation import split_report
 from odometer.operators.model import fit_pipeline
 from odometer.operators.splitting import hash_split, train_rows
+from odometer.plans.ridge_sql import hash_side_sql, ridge_report_sql
 from odometer.sources.tables import read_table, write_and_reread
 from odometer.workspace import run_folder
 
@@ -68,3 +69,21 @@ def order_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
         train_rows(split), label=ORDER_LABEL, features=ORDER_FEATURES, category=ORDER_CATEGORY
     )
     return split_report(split, model, ORDER_LABEL)
+
+
+# Reference SQL (DuckDB dialect): the per-order rows, their cleaning, and the
+# model report on the hash split, computed declaratively.
+ORDER_ROWS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT o_orderkey, o_orderpriority, CAST(YEAR(o_orderdate) AS INT) AS order_year,
+         COUNT(*) AS n_lines, SUM(l_quantity) AS total_qty, MAX(l_quantity) AS max_qty,
+         ABS(MAX(l_discount)) AS max_discount, ABS(MAX(l_tax)) AS max_tax,
+         CAST(SUM(CAST(ROUND(l_extendedprice * 100) AS BIGINT)) AS DOUBLE) / 100000 AS revenue_k
+  FROM orders JOIN lineitem ON l_orderkey = o_orderkey
+  GROUP BY o_orderkey, o_orderpriority, o_orderdate
+) WHERE o_orderpriority IS NOT NULL AND order_year IS NOT NULL AND total_qty IS NOT NULL AND NOT isnan(total_qty)
+    AND max_qty IS NOT NULL AND NOT isnan(max_qty) AND max_discount IS NOT NULL AND NOT isnan(max_discount)
+    AND max_tax IS NOT NULL AND NOT isnan(max_tax) AND revenue_k IS NOT NULL AND NOT isnan(revenue_k)
+"""
+
+ORDER_REVENUE_REPORT_SQL = ridge_report_sql(ORDER_ROWS_SQL, ORDER_LABEL, ORDER_FEATURES, hash_side_sql(["o_orderkey"]))

@@ -16,7 +16,9 @@ from odometer.functions.metrics import regression_metric_columns
 from odometer.columns import CATEGORY, CONTENT, FEATURES, INDEX_OUT, LABEL, PREDICTION, REG_PARAM, SCALED_OUT, VECTOR_OUT
 from odometer.operators import evaluation, model as mdl, profiling, ridge
 from odometer.operators.splitting import split_balance
-from odometer.plans.prepare import prepare
+from odometer.plans.prepare import HASH_KEY, prepare
+from odometer.plans.ridge_sql import hash_side_sql, ridge_report_sql
+from odometer.plans.specs import CLEANED_ROWS_SQL
 from odometer.sources.tables import read_table
 
 CANONICAL_ORIGINS = ["American", "Japanese", "European"]
@@ -247,3 +249,8 @@ def fit_config_sweep(spark: SparkSession, folder: str) -> DataFrame:
         for cid, reg, k, intercept in meta
     ]
     return metrics.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB dialect): the training job on the hash split, stated
+# declaratively (cleaned rows, MD5 side, closed-form ridge, test metrics).
+HASH_SPLIT_REPORT_SQL = ridge_report_sql(CLEANED_ROWS_SQL, LABEL, FEATURES, hash_side_sql(HASH_KEY))
