@@ -14,6 +14,7 @@ from odometer.columns import CATEGORY, FEATURES, PREDICTION, REQUEST_KEY, REQUES
 from odometer.functions.values import all_present, utc_date, utc_month
 from odometer.operators import model as mdl
 from odometer.operators.evaluation import evaluate
+from odometer.operators.joins import join_small_side
 from odometer.operators.upsert import append_distinct, upsert_latest
 from odometer.operators.versions import distinct_versions, latest_versions
 from odometer.plans.prepare import prepare
@@ -33,14 +34,14 @@ def latest_request_versions(spark: SparkSession, folder: str) -> DataFrame:
 def unseen_origin_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Current requests whose Origin is null or absent from the cleaned training data, with the reason.
 
-    One left join against the distinct cleaned Origin values (a small side,
-    which adaptive execution broadcasts once it has measured it) marks both
-    cases in a single pass over the current versions.
+    One left join against the distinct cleaned Origin values marks both cases
+    in a single pass over the current versions. Origin is a hot key, so the
+    side of known values is broadcast after its size has been checked.
     """
     current = latest_versions(requests_table(spark, folder), REQUEST_KEY, REQUEST_TIME).select(REQUEST_KEY, CATEGORY)
     known = cleaned_rows(spark, folder).select(CATEGORY).distinct().withColumn("_known", F.lit(True))
     return (
-        current.join(known, CATEGORY, "left")
+        join_small_side(current, known, CATEGORY, "left")
         .filter(F.col("_known").isNull())
         .select(
             REQUEST_KEY,

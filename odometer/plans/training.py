@@ -7,6 +7,7 @@ where the job needs it - fit the four-stage pipeline on the training side.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +102,10 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned row with ``scaled_features``: features divided by their training sample deviation."""
-    run = prepare(spark, folder, "standard_scale")
-    scaled = mdl.score(run.model, run.cleaned, keep_vectors=True)
+    run = prepare(spark, folder, "standard_scale", fit=False)
+    # Only the assembler and the scaler are needed: one summary pass over the training rows.
+    stages = mdl.build_pipeline().getStages()[1:3]
+    scaled = Pipeline(stages=stages).fit(run.train).transform(run.cleaned)
     return scaled.select(*CONTENT, vector_to_array(SCALED_OUT).alias("scaled_features"))
 
 
