@@ -181,7 +181,7 @@ def learned_values(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def coefficient_rows(spark: SparkSession, features: Sequence[str], beta: Sequence[float], intercept: float) -> DataFrame:
-    """Seven-style report: position 0 'intercept', then one row per feature, in order."""
+    """Coefficient report rows: position 0 'intercept', then one row per feature, in order."""
     rows = [(0, "intercept", float(intercept))] + [(i + 1, n, float(b)) for i, (n, b) in enumerate(zip(features, beta))]
     return spark.createDataFrame(rows, "position int, term string, coefficient double")
 

@@ -13,6 +13,7 @@ from odometer.operators.upsert import insert_new_rows, upsert_latest
 from odometer.plans.prepare import raw_specs
 from odometer.plans.specs import merge_after_cutoff
 from odometer.sources import csv_lines
+from odometer.sources.csv_files import clean_csv_files, read_csv
 from tests.conftest import SMALL
 
 NAN = float("nan")
@@ -132,3 +133,29 @@ def test_incremental_merge_equals_full_cleaning_for_any_cutoff(spark, scratch):
         later = cleaning.clean(raw.filter(raw.loaded_at >= cutoff), CONTENT)
         insert_new_rows(later, table, CONTENT)
         assert spark.read.parquet(table).count() == len(full)
+
+
+def test_csv_files_read_with_inference_and_schema(spark, scratch):
+    # A made-up upload with CRLF endings, a gap, a short row and an extra field.
+    with open(f"{scratch}/upload.csv", "w", newline="") as handle:
+        handle.write("a b,n,g\r\n1,1,x\r\n2.5,,\r\n3,3\r\n4,4,y,extra")
+    inferred = read_csv(spark, f"{scratch}/upload.csv")
+    assert [(f.name, f.dataType.simpleString()) for f in inferred.schema.fields] == [
+        ("a b", "double"),
+        ("n", "int"),
+        ("g", "string"),
+    ]
+    assert sorted(map(tuple, inferred.collect()), key=repr) == sorted(
+        [(1.0, 1, "x"), (2.5, None, None), (3.0, 3, None), (4.0, 4, "y")], key=repr
+    )
+
+
+def test_clean_csv_files_writes_the_cleaned_table(spark, scratch):
+    header = csv_lines.SPEC_HEADER
+    with open(f"{scratch}/specs.csv", "w", newline="") as handle:
+        handle.write(
+            "\r\n".join([header, "18,8,307,130,3504,12,70,American", "18,8,307,130,3504,12,70,American", "15,8,350,,3693,11.5,70,"])
+        )
+    out = clean_csv_files(spark, f"{scratch}/specs.csv", f"{scratch}/cleaned")
+    assert out.columns[2] == "Engine_Disp"
+    assert [tuple(r) for r in out.collect()] == [(18.0, 8, 307.0, 130, 3504, 12.0, 70, "American")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from odometer.columns import FEATURES, LABEL
 from odometer.operators import evaluation, model as mdl, ridge
-from odometer.operators.splitting import hash_split, random_split
+from odometer.operators.splitting import random_split
 from odometer.plans import order_model, persistence, prepare as prep, training
 from tests.conftest import SMALL
 
