@@ -9,6 +9,7 @@ from pyspark.sql import Row
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, profiling
+from odometer.operators.joins import join_small_side
 from odometer.operators.upsert import insert_new_rows, upsert_latest
 from odometer.plans.prepare import raw_specs
 from odometer.plans.specs import merge_after_cutoff
@@ -159,3 +160,11 @@ def test_clean_csv_files_writes_the_cleaned_table(spark, scratch):
     out = clean_csv_files(spark, f"{scratch}/specs.csv", f"{scratch}/cleaned")
     assert out.columns[2] == "Engine_Disp"
     assert [tuple(r) for r in out.collect()] == [(18.0, 8, 307.0, 130, 3504, 12.0, 70, "American")]
+
+
+def test_small_side_join_takes_both_paths(spark):
+    big = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    small = spark.createDataFrame([("a", True)], "k string, known boolean")
+    for limit in (10, 0):
+        joined = join_small_side(big, small, "k", "left", row_limit=limit)
+        assert sorted((r.v, r.known) for r in joined.collect()) == [(1, True), (2, None), (3, None)]
