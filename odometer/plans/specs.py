@@ -181,6 +181,12 @@ def daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def streaming_origin_daily_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per UTC load day and Origin, computed in one batch aggregation."""
+    raw = raw_specs(spark, folder)
+    return raw.groupBy(utc_date(F.col("loaded_at")).alias("day"), "Origin").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def redelivered_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Source files loaded more than once: loads, first and last load time, rows over all loads."""
     loads = (
