@@ -41,8 +41,10 @@ def run_cleaning_report(spark: SparkSession, source: StreamSource, table: str, c
 
     One query unions the raw stream (counted as is) with its deduplicated
     content (counted once per distinct row, and as complete when it has no
-    null or NaN), and aggregates both by kind. After every micro-batch the
-    two-row result replaces ``table``; the counts only grow.
+    null or NaN), and aggregates both by kind. After every micro-batch its
+    running counts are appended to ``table`` under the batch id, so the table
+    keeps the history of the counts and never loses a published value; a
+    replayed batch appends the same counts again.
     """
     use_rocksdb_state(spark)
     raw = source.read(spark)
@@ -56,7 +58,7 @@ def run_cleaning_report(spark: SparkSession, source: StreamSource, table: str, c
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(table)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -68,13 +70,19 @@ def run_cleaning_report(spark: SparkSession, source: StreamSource, table: str, c
     query.awaitTermination()
 
 
-def read_cleaning_report(spark: SparkSession, table: str) -> DataFrame:
-    """The one-row report (raw_rows, distinct_rows, complete_rows) from the counts table."""
+def cleaning_report_history(spark: SparkSession, table: str) -> DataFrame:
+    """The counts after each micro-batch: batch_id, raw_rows, distinct_rows, complete_rows."""
     counts = spark.read.parquet(table)
-    return counts.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "raw", F.col("n"))), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n_complete"))), F.lit(0))
+    return counts.groupBy("batch_id").agg(
+        F.coalesce(F.max(F.when(F.col("kind") == "raw", F.col("n"))), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.max(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.max(F.when(F.col("kind") == "distinct", F.col("n_complete"))), F.lit(0))
         .cast("bigint")
         .alias("complete_rows"),
     )
+
+
+def read_cleaning_report(spark: SparkSession, table: str) -> DataFrame:
+    """The one-row report (raw_rows, distinct_rows, complete_rows) of the latest micro-batch."""
+    history = cleaning_report_history(spark, table)
+    return history.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")

@@ -10,7 +10,7 @@ from odometer.columns import CONTENT
 from odometer.operators import cleaning
 from odometer.plans import prepare as prep
 from odometer.plans.requests import predictions_of, upsert_predictions
-from odometer.streaming.cleaning import read_cleaning_report, run_clean_ingest, run_cleaning_report
+from odometer.streaming.cleaning import cleaning_report_history, read_cleaning_report, run_clean_ingest, run_cleaning_report
 from odometer.streaming.common import StreamSource
 from odometer.streaming.daily_counts import final_daily_counts, run_daily_counts
 from odometer.streaming.scoring import run_score_requests
@@ -76,6 +76,8 @@ def test_cleaning_report_counts_grow_to_the_batch_values(spark, scratch):
     want = cleaning.cleaning_report(all_rows(spark), CONTENT).first()
     assert tuple(final) == tuple(want)
     assert all(a <= b for a, b in zip(first, final))
+    history = [tuple(r)[1:] for r in cleaning_report_history(spark, table).orderBy("batch_id").collect()]
+    assert len(history) >= 2 and all(all(a <= b for a, b in zip(x, y)) for x, y in zip(history, history[1:]))
 
 
 def test_daily_counts_emit_every_day_once(spark, scratch):
