@@ -17,8 +17,13 @@ from odometer.functions.values import all_present
 
 
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null, or NaN in a floating-point column, in any of ``subset`` (default all)."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null, or NaN in a floating-point column, in any of ``subset`` (default all).
+
+    The same rows ``na.drop()`` drops, written as explicit ``IS NOT NULL`` /
+    ``NOT isnan`` conjuncts so the null tests reach the Parquet scan as pushed
+    filters (row groups without the values can be skipped).
+    """
+    return df.filter(all_present(df, list(subset) if subset else df.columns))
 
 
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

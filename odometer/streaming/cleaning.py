@@ -24,7 +24,7 @@ def run_clean_ingest(spark: SparkSession, source: StreamSource, sink: str, check
     use_rocksdb_state(spark)
     raw = source.read(spark)
     content = raw.select(*[canonical_key(raw, c) for c in CONTENT])
-    cleaned = content.na.drop(how="any").dropDuplicates(CONTENT)
+    cleaned = content.filter(all_present(content, CONTENT)).dropDuplicates(CONTENT)
     query = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")

@@ -189,3 +189,10 @@ def test_metric_edge_cases(spark):
     with_null = spark.createDataFrame([(None, 1.0), (2.0, 2.0), (4.0, 3.0)], "MPG double, prediction double")
     row = evaluation.evaluate(with_null).first()
     assert row.n_rows == 2 and row.mse == pytest.approx(0.5)
+
+
+def test_test_rows_never_change_the_fit(spark, fitted):
+    # The same training rows with every test label replaced: the fitted values must not move.
+    changed = fitted.split.withColumn("MPG", F.when(F.col("is_train"), F.col("MPG")).otherwise(F.lit(999.0)))
+    refit = mdl.fit_pipeline(changed.filter("is_train").drop("is_train"))
+    np.testing.assert_allclose(mdl.raw_coefficients(refit)[0], mdl.raw_coefficients(fitted.model)[0], rtol=1e-12)
