@@ -24,7 +24,7 @@ VECTOR_OUT = "features"
 SCALED_OUT = "scaledFeatures"
 PREDICTION = "prediction"
 
-# Regularisation of the reference model.
+# L2 penalty, training share and split seed of the MPG model.
 REG_PARAM = 0.01
 TRAIN_FRACTION = 0.7
 SPLIT_SEED = 42

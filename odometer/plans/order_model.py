@@ -71,7 +71,7 @@ def order_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
     return split_report(split, model, ORDER_LABEL)
 
 
-# Reference SQL (DuckDB dialect): the per-order rows, their cleaning, and the
+# Expected results as SQL (DuckDB dialect): the per-order rows, their cleaning, and the
 # model report on the hash split, computed declaratively.
 ORDER_ROWS_SQL = """
 SELECT DISTINCT * FROM (

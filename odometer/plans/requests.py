@@ -156,7 +156,7 @@ def measured_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected results as SQL (DuckDB dialect, tables as views under their names).
 
 _FEATURES_PRESENT_SQL = " AND ".join(
     f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("Engine_Disp", "Accelerate") else "") for c in FEATURES

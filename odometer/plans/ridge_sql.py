@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for a ridge fit on a hash split, evaluated on the test side.
+"""Expected-result SQL (DuckDB dialect) for a ridge fit on a hash split, evaluated on the test side.
 
 The statement states the fit declaratively: correlations and population
 deviations of the training rows, the system (R + (lam / sigma_y) I) b = r

@@ -207,7 +207,7 @@ def redelivered_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names): what the
+# Expected results as SQL (DuckDB dialect, tables as views under their names): what the
 # jobs above return, stated declaratively; the tests compare the two.
 
 _CONTENT_LIST = ", ".join(CONTENT)

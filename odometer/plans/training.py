@@ -254,6 +254,6 @@ def fit_config_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-# Reference SQL (DuckDB dialect): the training job on the hash split, stated
+# Expected results as SQL (DuckDB dialect): the training job on the hash split, stated
 # declaratively (cleaned rows, MD5 side, closed-form ridge, test metrics).
 HASH_SPLIT_REPORT_SQL = ridge_report_sql(CLEANED_ROWS_SQL, LABEL, FEATURES, hash_side_sql(HASH_KEY))

@@ -1,4 +1,4 @@
-"""Every query with a fixed answer agrees with its reference SQL run by DuckDB, on the small and the odd tables."""
+"""Every query with a fixed answer agrees with its expected-result SQL run by DuckDB, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
@@ -57,5 +57,5 @@ MODEL_CASES = [
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[job.__name__ for job, _ in MODEL_CASES])
-def test_model_job_matches_reference_sql(spark, folder, job, sql):
+def test_model_job_matches_expected_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), folder, sql, digits=6)

@@ -80,6 +80,7 @@ def lines_frame(spark, files):
 
 def test_csv_reading_rules(spark):
     header = csv_lines.SPEC_HEADER
+    # Made-up uploads with deliberately broken lines: '?', 'n/a', a stray comma, a short row.
     lines = lines_frame(
         spark,
         {
@@ -100,6 +101,7 @@ def test_csv_reading_rules(spark):
 
 
 def test_csv_type_inference(spark):
+    # A made-up upload: a gap, a short row and an extra field.
     lines = lines_frame(spark, {"t.csv": ["a b,n,g\r", "1,1,x\r", "2.5,,\r", "3,3\r", "4,4,y,extra"]})
     inferred = csv_lines.infer_types(lines, csv_lines.header_names(lines)).collect()
     assert [(r.column_name, r.inferred_type, r.n_rows, r.n_null) for r in inferred] == [
@@ -153,6 +155,7 @@ def test_csv_files_read_with_inference_and_schema(spark, scratch):
 
 def test_clean_csv_files_writes_the_cleaned_table(spark, scratch):
     header = csv_lines.SPEC_HEADER
+    # A made-up upload: a repeated row and a row with gaps.
     with open(f"{scratch}/specs.csv", "w", newline="") as handle:
         handle.write(
             "\r\n".join([header, "18,8,307,130,3504,12,70,American", "18,8,307,130,3504,12,70,American", "15,8,350,,3693,11.5,70,"])

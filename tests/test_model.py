@@ -77,7 +77,7 @@ def test_reloaded_model_predicts_identically(spark, fitted):
     assert compared.filter(~F.col("prediction_matches")).count() == 0
 
 
-def test_saved_params_record_the_reference_settings(spark, fitted):
+def test_saved_params_record_the_model_settings(spark, fitted):
     params = {(r.stage, r.param): r.value for r in mdl.saved_params(spark, fitted.model_path).collect()}
     assert params[(0, "inputCol")] == "Origin"
     assert params[(0, "stringOrderType")] == "frequencyDesc"
@@ -142,7 +142,7 @@ def test_random_split_is_complete_disjoint_and_layout_free(spark):
     assert other_seed.exceptAll(one).count() > 0
 
 
-def test_sweep_reference_config_equals_training_job(spark):
+def test_sweep_first_config_equals_training_job(spark):
     sweep = {r.config_id: r for r in training.fit_config_sweep(spark, SMALL).collect()}
     trained = training.train_evaluate_model(spark, SMALL).first()
     ref = sweep[1]
