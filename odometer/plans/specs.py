@@ -187,6 +187,34 @@ def streaming_origin_daily_counts_batch(spark: SparkSession, folder: str) -> Dat
     return raw.groupBy(utc_date(F.col("loaded_at")).alias("day"), "Origin").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+# Accented letters and their plain forms, used to fold Origin spellings together.
+ACCENTED = "àáâäãåèéêëìíîïòóôöõùúûüçñÀÁÂÄÃÅÈÉÊËÌÍÎÏÒÓÔÖÕÙÚÛÜÇÑ"
+PLAIN = "aaaaaaeeeeiiiiooooouuuucnAAAAAAEEEEIIIIOOOOOUUUUCN"
+# The canonical Origin values.
+CANONICAL_ORIGINS = ["American", "Japanese", "European"]
+
+
+def origin_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exact Origin spelling of the raw rows, the canonical value it folds to, and its rows.
+
+    A spelling folds to a canonical value when both are equal after trimming
+    spaces, dropping accents and ignoring case; canonical is null for values
+    that fold to none (and for a null Origin). One grouping by the exact value;
+    the folding is a projection over the (few) groups.
+    """
+    groups = profiling.group_count(raw_specs(spark, folder), "Origin").withColumnRenamed("count", "n_rows")
+    folded = F.lower(F.translate(F.trim(F.col("Origin")), ACCENTED, PLAIN))
+    canonical = F.lit(None).cast("string")
+    for name in CANONICAL_ORIGINS:
+        canonical = F.when(folded == F.lit(name.lower()), F.lit(name)).otherwise(canonical)
+    return groups.select(
+        "Origin",
+        canonical.alias("canonical"),
+        (F.col("Origin") == canonical).alias("is_canonical"),
+        "n_rows",
+    )
+
+
 def redelivered_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Source files loaded more than once: loads, first and last load time, rows over all loads."""
     loads = (
@@ -315,6 +343,15 @@ SELECT source_file, COUNT(DISTINCT loaded_at) AS n_loads, MIN(loaded_at) AS firs
 FROM spec_records GROUP BY source_file HAVING COUNT(DISTINCT loaded_at) >= 2
 """
 
+ORIGIN_VARIANTS_SQL = f"""
+SELECT Origin, canonical, Origin = canonical AS is_canonical, n_rows FROM (
+  SELECT Origin, COUNT(*) AS n_rows,
+         CASE lower(translate(trim(Origin), '{ACCENTED}', '{PLAIN}'))
+           {" ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in CANONICAL_ORIGINS)} END AS canonical
+  FROM spec_records GROUP BY Origin
+)
+"""
+
 DAY_ORIGIN_COUNTS_SQL = """
 SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, Origin, COUNT(*) AS n_rows
 FROM spec_records GROUP BY 1, 2

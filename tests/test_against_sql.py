@@ -28,6 +28,7 @@ CASES = [
     (specs.feature_correlations, specs.FEATURE_CORRELATIONS_SQL),
     (specs.daily_load_volume, specs.DAILY_LOAD_VOLUME_SQL),
     (specs.redelivered_loads, specs.REDELIVERED_LOADS_SQL),
+    (specs.origin_variants, specs.ORIGIN_VARIANTS_SQL),
     (requests.latest_request_versions, requests.LATEST_REQUEST_VERSIONS_SQL),
     (requests.unseen_origin_requests, requests.UNSEEN_ORIGIN_REQUESTS_SQL),
     (requests.measurement_consensus, requests.MEASUREMENT_CONSENSUS_SQL),
