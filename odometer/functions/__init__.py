@@ -2,6 +2,7 @@
 
 from odometer.functions.values import (
     all_present,
+    hashable,
     is_missing,
     missing_columns,
     utc_date,
@@ -11,6 +12,7 @@ from odometer.functions.metrics import regression_metric_columns
 
 __all__ = [
     "all_present",
+    "hashable",
     "is_missing",
     "missing_columns",
     "regression_metric_columns",

@@ -23,6 +23,14 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return column.isNull()
 
 
+def hashable(df: DataFrame, name: str) -> Column:
+    """The column with -0.0 as 0.0 and every NaN as one NaN, so values that compare equal hash equally."""
+    column = F.col(name)
+    if _is_floating(df, name):
+        return F.when(F.isnan(column), F.lit(float("nan"))).otherwise(column + F.lit(0.0))
+    return column
+
+
 def all_present(df: DataFrame, names: Iterable[str]) -> Column:
     """True when none of the columns is null or NaN (the test ``dropna`` applies)."""
     test = F.lit(True)

@@ -23,21 +23,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odometer.functions.values import hashable
+
 _BUCKETS = 10_000
 
 
 _UNIT_BITS = 53
 
 
-def row_uniform(columns: Sequence[str], seed: int) -> Column:
+def row_uniform(df: DataFrame, seed: int) -> Column:
     """A number in [0, 1) from the seeded 64-bit xxHash of the row's values."""
-    bits = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns]).bitwiseAND(F.lit((1 << _UNIT_BITS) - 1))
+    values = [hashable(df, c) for c in df.columns]
+    bits = F.xxhash64(F.lit(int(seed)), *values).bitwiseAND(F.lit((1 << _UNIT_BITS) - 1))
     return bits.cast("double") / F.lit(float(1 << _UNIT_BITS))
 
 
 def random_split(df: DataFrame, fraction: float = 0.7, seed: int = 42) -> DataFrame:
     """Add ``is_train``: true with probability ``fraction``, drawn per row from the seeded row hash."""
-    return df.withColumn("is_train", row_uniform(df.columns, seed) < F.lit(float(fraction)))
+    return df.withColumn("is_train", row_uniform(df, seed) < F.lit(float(fraction)))
 
 
 def hash_bucket(key: Column) -> Column:

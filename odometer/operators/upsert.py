@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from odometer.functions.values import hashable
+
 BUCKET = "bucket"
 
 
@@ -83,14 +85,14 @@ def append_distinct(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     fresh.write.mode("append").parquet(path)
 
 
-def row_bucket(columns: Sequence[str], buckets: int):
-    """Hash bucket of a row's values in ``columns``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+def row_bucket(df: DataFrame, columns: Sequence[str], buckets: int):
+    """Hash bucket of a row's values in ``columns`` (equal values, such as 0.0 and -0.0, share a bucket)."""
+    return F.pmod(F.xxhash64(*[hashable(df, c) for c in columns]), F.lit(buckets)).cast("int")
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int = 16) -> None:
     """Write distinct rows as a table laid out in hash buckets of ``key`` (replacing ``path``)."""
-    laid_out = rows.withColumn(BUCKET, row_bucket(key, buckets))
+    laid_out = rows.withColumn(BUCKET, row_bucket(rows, key, buckets))
     laid_out.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
@@ -102,7 +104,7 @@ def insert_new_rows(rows: DataFrame, path: str, key: Sequence[str], buckets: int
     the same rows again adds nothing.
     """
     key = list(key)
-    fresh = rows.dropDuplicates(key).withColumn(BUCKET, row_bucket(key, buckets))
+    fresh = rows.dropDuplicates(key).withColumn(BUCKET, row_bucket(rows, key, buckets))
     existing = read_existing(rows.sparkSession, path)
     if existing is not None:
         touched = fresh.select(BUCKET).distinct()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
+
+from odometer.functions.values import hashable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,7 +50,4 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def canonical_key(df: DataFrame, name: str) -> Column:
     """The column with -0.0 turned into 0.0 and every NaN into one NaN, so equal values have equal state keys."""
-    column = F.col(name)
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return F.when(F.isnan(column), F.lit(float("nan"))).otherwise(column + F.lit(0.0)).alias(name)
-    return column.alias(name)
+    return hashable(df, name).alias(name)

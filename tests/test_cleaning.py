@@ -171,3 +171,11 @@ def test_small_side_join_takes_both_paths(spark):
     for limit in (10, 0):
         joined = join_small_side(big, small, "k", "left", row_limit=limit)
         assert sorted((r.v, r.known) for r in joined.collect()) == [(1, True), (2, None), (3, None)]
+
+
+def test_merge_treats_signed_zeros_as_one_row(spark, scratch):
+    table = f"{scratch}/zeros"
+    first = spark.createDataFrame([(0.0, "a")], "x double, g string")
+    insert_new_rows(first, table, ["x", "g"], buckets=4)
+    insert_new_rows(spark.createDataFrame([(-0.0, "a")], "x double, g string"), table, ["x", "g"], buckets=4)
+    assert spark.read.parquet(table).count() == 1

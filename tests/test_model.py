@@ -196,3 +196,9 @@ def test_test_rows_never_change_the_fit(spark, fitted):
     changed = fitted.split.withColumn("MPG", F.when(F.col("is_train"), F.col("MPG")).otherwise(F.lit(999.0)))
     refit = mdl.fit_pipeline(changed.filter("is_train").drop("is_train"))
     np.testing.assert_allclose(mdl.raw_coefficients(refit)[0], mdl.raw_coefficients(fitted.model)[0], rtol=1e-12)
+
+
+def test_random_split_treats_signed_zeros_alike(spark):
+    rows = spark.createDataFrame([(0.0, "a"), (-0.0, "a")] * 50, "x double, g string")
+    sides = {r.is_train for r in random_split(rows).collect()}
+    assert len(sides) == 1
