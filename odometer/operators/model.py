@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -57,9 +58,30 @@ def build_pipeline(
     return Pipeline(stages=stages)
 
 
-def fit_pipeline(train: DataFrame, **kwargs) -> PipelineModel:
-    """Fit the pipeline on the training rows (see ``build_pipeline`` for the options)."""
-    return build_pipeline(**kwargs).fit(train)
+def fit_pipeline(
+    train: DataFrame,
+    label: str = LABEL,
+    features: Sequence[str] = FEATURES,
+    category: str | None = CATEGORY,
+    persist: bool = True,
+    **options,
+) -> PipelineModel:
+    """Fit the pipeline on the training rows (see ``build_pipeline`` for ``options``).
+
+    The stages read the training rows several times (indexer counts, scaler
+    summary, regression statistics). With ``persist`` the needed columns are
+    kept (memory, spilling to disk) for the duration of the fit and released
+    after it, instead of being re-read and re-filtered from storage each pass.
+    """
+    pipeline = build_pipeline(label=label, features=features, category=category, **options)
+    if not persist:
+        return pipeline.fit(train)
+    needed = [label, *features] + ([category] if category is not None else [])
+    rows = train.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:
