@@ -28,6 +28,9 @@ from odometer.llm.texts import byte_slices, mixed, words
 from odometer.workspace import table_path
 
 FREQUENT = 1024
+#: Parts of the vocabulary that a task handles one after another.
+FRAGMENTS_A_TASK = 4
+SLICE_BYTES = 4 << 20
 PRIOR = 1_000.0
 #: Hashes that stand for the place before a text and the end behind it.
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
@@ -85,7 +88,7 @@ def count_words(texts: DataFrame, fragments: int) -> Frequent:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SLICE_BYTES):
                 own, counts = np.unique(tokens(part.column("text"))[0], return_counts=True)
                 order, found, cuts = deal(own, own, fragments)
                 own, counts = own[order].astype("<u8"), counts[order].astype("<u4")
@@ -116,7 +119,7 @@ def count_words(texts: DataFrame, fragments: int) -> Frequent:
         n = len(known.words)
         seen = np.zeros(n * n, np.int64)
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SLICE_BYTES):
                 token, before, _ = tokens(part.column("text"))
                 a, b = known.position(before), known.position(token)
                 seen += np.bincount((a * n + b)[(a >= 0) & (b >= 0)], minlength=n * n)
@@ -137,6 +140,45 @@ def grouped(texts: np.ndarray, base: np.ndarray, score: np.ndarray, known: np.nd
     return own.astype("<u4").tobytes(), sums.tobytes()
 
 
+def fragment_sums(rows: list[tuple[int, bytes, bytes, bytes, bytes]], top: Frequent, prior: float) -> pa.RecordBatch:
+    """Count the pairs of a fragment's words in a trie, score all their occurrences with it, and add up by text."""
+    slices, parts = [], []
+    for number, token, runs, before, text in rows:
+        before = np.frombuffer(before, "<u4")
+        slices.append((number, len(before)))
+        parts.append((np.repeat(np.frombuffer(token, "<u8"), np.frombuffer(runs, "<u4")), before, np.frombuffer(text, "<u2" if len(text) == 2 * len(before) else "<u4").astype(np.uint32)))
+    token, before, text = map(np.concatenate, zip(*parts))
+    del parts
+    train = np.flatnonzero(text & 1)
+    train = train[np.lexsort((before[train], token[train]))]
+    own, pair = token[train], before[train]
+    new_word = np.append(True, own[1:] != own[:-1])[: len(own)]
+    new_pair = new_word | np.append(True, pair[1:] != pair[:-1])[: len(own)]
+    firsts, starts = np.flatnonzero(new_word), np.flatnonzero(new_pair)
+    every = own[firsts]
+    hot = top.position(every)
+    counts = np.where(hot >= 0, top.counts[hot], np.diff(np.append(firsts, len(own))))
+    parent = (np.cumsum(new_word) - 1)[starts]
+    trie = Trie(every, parent, pair[starts], np.log10(np.diff(np.append(starts, len(own))) + prior * top.chance(counts[parent])))
+
+    frequent = top.position(token)
+    count = np.where(frequent >= 0, top.counts[frequent], 0)
+    if len(every):
+        word = np.minimum(np.searchsorted(every, token), len(every) - 1)
+        count = np.where((frequent < 0) & (every[word] == token), counts[word], count)
+    held, value = trie.find(token, before)
+    value = np.where(held, value, np.log10(prior * top.chance(count)))
+    value -= np.where(frequent >= 0, 0.0, np.log10(count + prior))  # frequent words had this term where they were read
+    base, seen = np.where(frequent >= 0, 0.0, np.log10(count + 1.0)), (frequent < 0) & (count > 0)
+    texts, sums, at = [], [], 0
+    for _, n in slices:
+        found = grouped(text[at : at + n] >> 1, *(x[at : at + n] for x in (base, value, seen)))
+        texts.append(found[0])
+        sums.append(found[1])
+        at += n
+    return pa.record_batch([pa.array([number for number, _ in slices]), pa.array(texts, pa.binary()), pa.array(sums, pa.binary())], ["slice", "texts", "sums"])
+
+
 def score_texts(df: DataFrame, held_out: Column, prior: float = PRIOR, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model of those where ``held_out`` does not hold (null counts as not).
 
@@ -146,16 +188,17 @@ def score_texts(df: DataFrame, held_out: Column, prior: float = PRIOR, id_column
     alone. Repeated rows count and are scored each. Without training texts every token is
     unknown and both scores are 0.
     """
-    fragments = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = tasks * FRAGMENTS_A_TASK
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
-    known = count_words(texts, fragments)
+    known = count_words(texts, tasks)
     shared = df.sparkSession.sparkContext.broadcast(known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score what frequent words allow; deal out the other occurrences. A row without words holds the slice's own sums."""
         top, number = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SLICE_BYTES):
                 number += 1
                 token, before, text = tokens(part.column("text"))
                 a, b = top.position(before), top.position(token)
@@ -186,44 +229,21 @@ def score_texts(df: DataFrame, held_out: Column, prior: float = PRIOR, id_column
                 yield pa.record_batch([pa.array(found, pa.int32()), pa.array(np.full(len(found), number)), *(pa.array(c, pa.binary()) for c in columns)], DEALT_NAMES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the pairs of this task's words in a trie, and score all their occurrences with it."""
-        top, slices, parts = shared.value, [], []
+        """Rows come in order of their fragment, and one fragment is held at a time."""
+        current, held = None, []
         for batch in batches:
-            for _, number, token, runs, before, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if token is None:
-                    yield pa.record_batch([pa.array([number]), pa.array([None], pa.binary()), pa.array([text], pa.binary())], ["slice", "texts", "sums"])
+            for row in range(batch.num_rows):
+                fragment, number, *blobs = (c[row].as_py() for c in batch.columns)
+                if blobs[0] is None:
+                    yield pa.record_batch([pa.array([number]), pa.array([None], pa.binary()), pa.array([blobs[3]], pa.binary())], ["slice", "texts", "sums"])
                     continue
-                before = np.frombuffer(before, "<u4")
-                slices.append((number, len(before)))
-                parts.append((np.repeat(np.frombuffer(token, "<u8"), np.frombuffer(runs, "<u4")), before, np.frombuffer(text, "<u2" if len(text) == 2 * len(before) else "<u4").astype(np.uint32)))
-        if not parts:
-            return
-        token, before, text = map(np.concatenate, zip(*parts))
-        del parts
-        train = np.flatnonzero(text & 1)
-        train = train[np.lexsort((before[train], token[train]))]
-        own, pair = token[train], before[train]
-        new_word = np.append(True, own[1:] != own[:-1])[: len(own)]
-        new_pair = new_word | np.append(True, pair[1:] != pair[:-1])[: len(own)]
-        firsts, starts = np.flatnonzero(new_word), np.flatnonzero(new_pair)
-        every = own[firsts]
-        hot = top.position(every)
-        counts = np.where(hot >= 0, top.counts[hot], np.diff(np.append(firsts, len(own))))
-        parent = (np.cumsum(new_word) - 1)[starts]
-        trie = Trie(every, parent, pair[starts], np.log10(np.diff(np.append(starts, len(own))) + prior * top.chance(counts[parent])))
-        word = np.minimum(np.searchsorted(every, token), max(len(every) - 1, 0))
-        count = np.where(every[word] == token, counts[word], 0) if len(every) else np.zeros(len(token), np.int64)
-        frequent = top.position(token)
-        count = np.where(frequent >= 0, top.counts[frequent], count)
-        held, value = trie.find(token, before)
-        value = np.where(held, value, np.log10(prior * top.chance(count)))
-        value -= np.where(frequent >= 0, 0.0, np.log10(count + prior))  # frequent words had this term where they were read
-        base, seen = np.where(frequent >= 0, 0.0, np.log10(count + 1.0)), (frequent < 0) & (count > 0)
-        at = 0
-        for number, n in slices:
-            texts, sums = grouped(text[at : at + n] >> 1, *(x[at : at + n] for x in (base, value, seen)))
-            at += n
-            yield pa.record_batch([pa.array([number]), pa.array([texts], pa.binary()), pa.array([sums], pa.binary())], ["slice", "texts", "sums"])
+                if fragment != current and held:
+                    yield fragment_sums(held, shared.value, prior)
+                    held = []
+                current = fragment
+                held.append((number, *blobs))
+        if held:
+            yield fragment_sums(held, shared.value, prior)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the sums of each slice's texts; rows come in order of their slice, its own sums first."""
@@ -246,8 +266,8 @@ def score_texts(df: DataFrame, held_out: Column, prior: float = PRIOR, id_column
         if rows is not None:
             yield done()
 
-    dealt = texts.mapInArrow(read, DEALT).repartition(fragments, "fragment").mapInArrow(score, SUMS)
-    scored = dealt.repartition(fragments, "slice").sortWithinPartitions("slice", F.col("texts").asc_nulls_first()).mapInArrow(join, SCORES)
+    dealt = texts.mapInArrow(read, DEALT).repartition(tasks, "fragment").sortWithinPartitions("fragment", "slice").mapInArrow(score, SUMS)
+    scored = dealt.repartition(tasks, "slice").sortWithinPartitions("slice", F.col("texts").asc_nulls_first()).mapInArrow(join, SCORES)
     some = known.tokens > 0
     total = float(np.log10(known.tokens + known.kinds + 1))
     return scored.select(
