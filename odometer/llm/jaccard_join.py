@@ -100,8 +100,8 @@ def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarit
                     yield pa.record_batch([pa.array(np.full(FRAGMENTS, node)), pa.array(np.arange(FRAGMENTS, dtype=np.int32)), pa.array([hashes[x:y] for x, y in zip(cuts, cuts[1:])], pa.list_(pa.int64()))], ["node", "fragment", "grams"])
 
     schema = "node long, fragment int, grams array<long>"
-    once = texts.select("text_hash", "text").mapInArrow(read, schema).groupBy("node", "fragment").agg(F.first("grams").alias("grams"))
-    once.join(nodes, "node", "left_semi").write.parquet(path)
+    once = texts.select("text_hash", "text").mapInArrow(read, schema).join(nodes, "node", "left_semi")
+    once.groupBy("node", "fragment").agg(F.first("grams").alias("grams")).write.parquet(path)
     return texts.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -26,11 +26,11 @@ SINGLE, UNKNOWN = 0, 1
 def levels(keys: np.ndarray, counts: np.ndarray, cells: int, shift: int) -> np.ndarray:
     """One fragment's part of the table from its shingles (32 bits behind the fragment's) and their documents.
 
-    Where more than a quarter of the cells would be taken, only more frequent shingles
-    take one and the rest of the part stays unknown.
+    Where there are more shared shingles than cells, only more frequent ones take a cell
+    and the rest of the part stays unknown.
     """
     least = 2
-    while np.count_nonzero(counts >= least) > cells // 4 and counts.max() > least:
+    while np.count_nonzero(counts >= least) > cells and counts.max() > least:
         least *= 2
     part = np.full(cells, SINGLE if least == 2 else UNKNOWN, np.uint8)
     shared = counts >= least
