@@ -7,7 +7,7 @@ Shingles have one global order, from rare to frequent (see shingle_order).
    held by no other document are counted but not listed, so a text without close
    relatives lists nothing.
 2. Within each list entry's bucket, nodes are paired with the bucket's most ordinary node.
-   Pairs that pass the bounds on size and single shingles are compared exactly: the order
+   Pairs that pass bounds on size, single shingles and parities are compared exactly: the order
    is cut into fragments, overlaps are counted per fragment and summed per pair.
 3. Links give components. Only pairs of a bucket that are still in different components
    are then compared too, so large groups of near copies cost no comparison of all pairs,
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ from odometer.workspace import run_folder, table_path
 #: Parts of the global order whose overlaps are counted separately.
 FRAGMENTS = 8
 FILTER_BITS = 26
-SETS = "doc_id long, text_hash long, node long, n_shingles long, single long, listed array<long>"
+#: 64-bit parts of a set's parities.
+PARITIES = 8
+SETS = "doc_id long, text_hash long, node long, n_shingles long, single long, listed array<long>, parities array<long>"
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,15 @@ def set_hashes(found: Words) -> np.ndarray:
     return out
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of 64 * PARITIES fragments, whether it holds an odd number of the set's shingles.
+
+    Two sets differ in at least as many shingles as in parities.
+    """
+    odd = np.bincount((hashes & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def document_sets(texts: DataFrame, how: Similarity, path: str) -> DataFrame:
     """Write a row per document: its set's hash and size, single shingles, and the rarest shared ones."""
     table = texts.sparkSession.sparkContext.broadcast(frequency_table(texts, how.width))
@@ -65,22 +77,26 @@ def document_sets(texts: DataFrame, how: Similarity, path: str) -> DataFrame:
                 room = sizes - (-(-sizes * how.percent // 100)) + 1
                 single = np.diff(np.concatenate(([0], np.cumsum(level == SINGLE)))[found.bounds])
                 listed: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sizes)
+                odd = listed.copy()
                 for i in np.flatnonzero((single < room) & (sizes > 0)):
                     own = slice(found.bounds[i], found.bounds[i + 1])
                     shared = np.flatnonzero(level[own] != SINGLE)
                     rarest = shared[np.lexsort((found.hashes[own][shared], level[own][shared]))[: room[i] - single[i]]]
                     listed[i] = found.hashes[own][rarest].view(np.int64)
-                yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(set_hashes(found).view(np.int64)), pa.array(sizes), pa.array(single), pa.array(listed, pa.list_(pa.int64()))], ["doc_id", "text_hash", "node", "n_shingles", "single", "listed"])
+                    odd[i] = parities(found.hashes[own])
+                yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(set_hashes(found).view(np.int64)), pa.array(sizes), pa.array(single), *(pa.array(x, pa.list_(pa.int64())) for x in (listed, odd))], ["doc_id", "text_hash", "node", "n_shingles", "single", "listed", "parities"])
 
     texts.mapInArrow(read, SETS).write.parquet(path)
     return texts.sparkSession.read.schema(SETS).parquet(path)
 
 
 def could_link(a: str, b: str, percent: int) -> Column:
-    """Whether sets of these sizes, without their single shingles, can overlap enough."""
-    size = lambda x: F.col(f"{x}.n_shingles")
-    most = F.least(size(a) - F.col(f"{a}.single"), size(b) - F.col(f"{b}.single"))
-    return most * (100 + percent) >= (size(a) + size(b)) * percent
+    """Whether two sets can overlap enough, by their sizes, single shingles and parities."""
+    of = lambda x, name: F.col(f"{x}.{name}")
+    both = of(a, "n_shingles") + of(b, "n_shingles")
+    apart = reduce(lambda x, y: x + y, (F.bit_count(of(a, f"parity{i}").bitwiseXOR(of(b, f"parity{i}"))) for i in range(PARITIES)))
+    enough = lambda twice_overlap: twice_overlap * (100 + percent) >= both * 2 * percent
+    return enough(2 * F.least(of(a, "n_shingles") - of(a, "single"), of(b, "n_shingles") - of(b, "single"))) & enough(both - apart)
 
 
 def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarity, path: str) -> DataFrame:
@@ -125,15 +141,17 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     sets = document_sets(texts, how, run_folder(spark, "jaccard-sets"))
 
-    members = sets.where(F.size("listed") > 0).select(F.explode("listed").alias("gram"), "node", "n_shingles", "single").distinct()
-    centre = F.min(F.struct(F.col("single") / F.col("n_shingles"), "node", "n_shingles", "single")).alias("hub")
+    about = ["node", "n_shingles", "single", *(f"parity{i}" for i in range(PARITIES))]
+    nodes = sets.where(F.size("listed") > 0).groupBy("node").agg(*(F.first(x).alias(x) for x in ("n_shingles", "single", "listed", "parities")))
+    members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(PARITIES))).select(F.explode("listed").alias("gram"), *about)
+    centre = F.min(F.struct(F.col("single") / F.col("n_shingles"), *about)).alias("hub")
     hubs = members.groupBy("gram").agg(centre, F.count("*").alias("n")).where("n > 1").select("gram", "hub")
     path = run_folder(spark, "jaccard-buckets")
     members.join(hubs, "gram").write.parquet(path)
     buckets = spark.read.parquet(path)
 
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
-    stars = buckets.select(F.struct("node", "n_shingles", "single").alias("x"), F.col("hub").alias("y")).where(F.col("x.node") != F.col("y.node"))
+    stars = buckets.select(F.struct(*about).alias("x"), F.col("hub").alias("y")).where(F.col("x.node") != F.col("y.node"))
     pairs = stars.where(could_link("x", "y", how.percent)).select(F.col("y.node").alias("a"), F.col("x.node").alias("b"), both.alias("both")).distinct()
     parts = segments(texts, sets, buckets.select("node").distinct(), how, run_folder(spark, "jaccard-segments"))
     path = run_folder(spark, "jaccard-links")
@@ -141,7 +159,7 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     links = spark.read.schema("a long, b long").parquet(path)
 
     groups = components(links)
-    labelled = buckets.select("gram", "node", "n_shingles", "single").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = buckets.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     path = run_folder(spark, "jaccard-open")
     labelled.join(mixed_grams, "gram", "left_semi").write.parquet(path)
