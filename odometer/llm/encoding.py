@@ -8,6 +8,9 @@ result; ids are those the library gives for the whole text.
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -15,7 +18,7 @@ from tokenizers import Tokenizer
 from odometer.llm.texts import distinct_runs, utf8
 
 #: Pieces an encoder keeps. Beyond it the kept ones are dropped and learned anew.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 500_000
 
 # Where a text may be cut: before a space, line feed or one of . , ; : ! ? that follows an
 # ASCII letter or digit or a Latin letter of two bytes, and between one of those marks and a
@@ -47,6 +50,7 @@ class Encoder:
     """Encodes text columns with the tokenizer file at ``path``, without special tokens added."""
 
     def __init__(self, path: str, kept: int = KEPT_PIECES):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process per core
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
@@ -94,3 +98,9 @@ class Encoder:
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[piece] - ends + sizes, sizes)]
         return ids, np.concatenate(([0], ends))[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The process's encoder for a file. It keeps what it has learned from one task to the next."""
+    return Encoder(path)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odometer.llm.encoding import Encoder
+from odometer.llm.encoding import encoder
 from odometer.llm.patterns import fill
 from odometer.llm.texts import byte_slices
 from odometer.llm.token_files import with_end
@@ -34,10 +34,10 @@ def pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_co
     """A row per piece of at most ``capacity`` ids. ``nth`` counts the pieces of equal length within a task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = Encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        library, task, seen = encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in byte_slices(batch, text_column):
-                ids, bounds = with_end(*encoder.encode(part.column(text_column)), end_id)
+                ids, bounds = with_end(*library.encode(part.column(text_column)), end_id)
                 data, sizes = memoryview(ids.astype("<u4").tobytes()), np.diff(bounds)
                 many = -(-sizes // capacity)
                 owner = np.repeat(np.arange(len(sizes)), many)

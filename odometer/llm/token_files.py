@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odometer.llm.encoding import Encoder
+from odometer.llm.encoding import encoder
 from odometer.llm.simple8b import Packed, pack, unpack
 from odometer.llm.texts import byte_slices
 from odometer.workspace import run_folder, table_path
@@ -41,10 +41,10 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, end_id: int
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = Encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        library, shard, first = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in byte_slices(batch, text_column):
-                ids, bounds = with_end(*encoder.encode(part.column(text_column)), end_id)
+                ids, bounds = with_end(*library.encode(part.column(text_column)), end_id)
                 packed = pack(ids)
                 coded = [pa.array([x.astype("<u8").tobytes()], pa.binary()) for x in (packed.words, packed.blocks, packed.escapes)]
                 yield pa.record_batch(
