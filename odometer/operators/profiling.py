@@ -112,8 +112,8 @@ def dropped_rows_quarantine(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def top_counts(df: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null values of ``key`` with n_rows and their share of all rows.
 
-    share divides by every row of ``df``, nulls included. The denominator is
-    the sum over the same grouping, so the table is scanned once.
+    share divides by every row of ``df``, nulls included. Counting
+    these reads no column.
     """
     groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
     top = (
@@ -122,7 +122,7 @@ def top_counts(df: DataFrame, key: str, k: int) -> DataFrame:
         .limit(k)
         .withColumn("_total", F.lit(None).cast("bigint"))
     )
-    total = groups.agg(F.sum("n_rows").alias("_total")).select(
+    total = df.agg(F.count(F.lit(1)).alias("_total")).select(
         F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(None).cast("bigint").alias("n_rows"), "_total"
     )
     # k top rows plus one total row: the window below spans k + 1 rows at most.

@@ -1,11 +1,11 @@
 """Upsert by key into a Parquet table, keeping the newest version of each key.
 
-Without a transactional table format, the table is laid out in hash buckets
-of the key (``bucket=<n>`` directories). An upsert reads only the buckets its
-new rows fall into, merges old and new rows keeping the greatest version
-time per key (new rows win ties), and rewrites just those buckets with
-dynamic partition overwrite. Buckets the new rows do not touch are never
-read or written.
+Without a transactional table format, the table is laid out in ranges of the key
+(``bucket=<n>`` directories of ``rows_per_bucket`` consecutive keys). An upsert
+reads only the buckets its new rows fall into, merges old and new rows keeping
+the greatest version time per key (new rows win ties), and rewrites just those
+buckets with dynamic partition overwrite. Keys that grow with time make recent
+rows touch recent buckets only.
 
 Rows carry a nullable payload: a newer version whose payload is null (for
 example a request that can no longer be scored) replaces an older one and
@@ -20,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from odometer.functions.values import hashable
-
 BUCKET = "bucket"
+ROWS_PER_BUCKET = 1_000_000
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str, rows_per_bucket: int):
+    return F.floor(F.col(key) / rows_per_bucket).cast("long")
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -43,7 +44,7 @@ def upsert_latest(
     key: str,
     time: str,
     columns: Sequence[str],
-    buckets: int = 32,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
     """Merge ``updates`` into the table at ``path``: per key the row with the greatest ``time`` wins.
 
@@ -53,19 +54,18 @@ def upsert_latest(
     """
     spark = updates.sparkSession
     cols = [key, time, *[c for c in columns if c not in (key, time)]]
-    fresh = updates.select(*cols).withColumn("_new", F.lit(1)).withColumn(BUCKET, bucket_of(key, buckets))
+    fresh = updates.select(*cols).withColumn("_new", F.lit(1)).withColumn(BUCKET, bucket_of(key, rows_per_bucket))
     existing = read_existing(spark, path)
     if existing is not None:
         touched = fresh.select(BUCKET).distinct()
-        # At most ``buckets`` rows: a broadcast of fixed size.
-        old = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols, F.lit(0).alias("_new"), BUCKET)
+        old = existing.join(touched, BUCKET, "left_semi").select(*cols, F.lit(0).alias("_new"), BUCKET)
         fresh = fresh.unionByName(old)
     payload = [c for c in cols if c != key]
     merged = (
-        fresh.repartition(buckets, BUCKET)
-        .groupBy(BUCKET, key)
+        fresh.groupBy(BUCKET, key)
         .agg(F.max_by(F.struct(*payload), F.struct(F.col(time), F.col("_new"))).alias("_row"))
         .select(key, "_row.*", BUCKET)
+        .hint("rebalance", BUCKET)  # few files a bucket, several tasks for a large one
     )
     (
         merged.write.mode("overwrite")
@@ -85,30 +85,14 @@ def append_distinct(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     fresh.write.mode("append").parquet(path)
 
 
-def row_bucket(df: DataFrame, columns: Sequence[str], buckets: int):
-    """Hash bucket of a row's values in ``columns`` (equal values, such as 0.0 and -0.0, share a bucket)."""
-    return F.pmod(F.xxhash64(*[hashable(df, c) for c in columns]), F.lit(buckets)).cast("int")
-
-
-def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int = 16) -> None:
-    """Write distinct rows as a table laid out in hash buckets of ``key`` (replacing ``path``)."""
-    laid_out = rows.withColumn(BUCKET, row_bucket(rows, key, buckets))
-    laid_out.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
-
-def insert_new_rows(rows: DataFrame, path: str, key: Sequence[str], buckets: int = 16) -> None:
-    """Insert the rows whose ``key`` the bucketed table at ``path`` does not hold yet.
+def insert_new_rows(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows whose ``key`` values the table at ``path`` does not hold yet.
 
-    Only the buckets the new rows fall into are read (a semi-join on the
-    bucket column prunes the others), nothing is rewritten, and inserting
-    the same rows again adds nothing.
+    Equal values, such as 0.0 and -0.0, count as one. Nothing is rewritten, and
+    inserting the same rows again adds nothing.
     """
-    key = list(key)
-    fresh = rows.dropDuplicates(key).withColumn(BUCKET, row_bucket(rows, key, buckets))
+    fresh = rows.dropDuplicates(list(key))
     existing = read_existing(rows.sparkSession, path)
     if existing is not None:
-        touched = fresh.select(BUCKET).distinct()
-        # At most ``buckets`` rows: a broadcast of fixed size.
-        held = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*key, BUCKET)
-        fresh = fresh.join(held, [*key, BUCKET], "left_anti")
-    fresh.repartition(buckets, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+        fresh = fresh.join(existing.select(*key), list(key), "left_anti")
+    fresh.write.mode("append").parquet(path)

@@ -1,7 +1,7 @@
 """Versioned rows: reduce to the latest version per key, count versions.
 
-A key's versions are first reduced to distinct (key, version time) pairs and
-then to one row per key; both steps are aggregations with a map-side partial
+A key's versions are reduced to one row per key, and to distinct (key, version
+time) pairs first where they are counted; both steps are aggregations with a map-side partial
 step (``max_by`` and ``count`` combine), so a key with millions of versions
 reaches the shuffle as one row per map task.
 """
@@ -20,7 +20,8 @@ def distinct_versions(df: DataFrame, key: str, time: str) -> DataFrame:
 def latest_versions(df: DataFrame, key: str, time: str, count_as: str | None = None) -> DataFrame:
     """The row with the greatest ``time`` for each ``key``, all columns kept (optionally with a version count)."""
     others = [c for c in df.columns if c != key]
-    versions = distinct_versions(df, key, time)
+    # Copies only matter to the count; the greatest time alone collapses them.
+    versions = distinct_versions(df, key, time) if count_as else df
     aggs = [F.max_by(F.struct(*others), F.col(time)).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))

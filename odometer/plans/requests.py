@@ -14,8 +14,7 @@ from odometer.columns import CATEGORY, FEATURES, PREDICTION, REQUEST_KEY, REQUES
 from odometer.functions.values import all_present, utc_date, utc_month
 from odometer.operators import model as mdl
 from odometer.operators.evaluation import evaluate
-from odometer.operators.joins import join_small_side
-from odometer.operators.upsert import append_distinct, upsert_latest
+from odometer.operators.upsert import ROWS_PER_BUCKET, append_distinct, upsert_latest
 from odometer.operators.versions import distinct_versions, latest_versions
 from odometer.plans.prepare import prepare
 from odometer.plans.specs import cleaned_rows
@@ -34,29 +33,25 @@ def latest_request_versions(spark: SparkSession, folder: str) -> DataFrame:
 def unseen_origin_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Current requests whose Origin is null or absent from the cleaned training data, with the reason.
 
-    One left join against the distinct cleaned Origin values marks both cases
-    in a single pass over the current versions. Origin is a hot key, so the
-    side of known values is broadcast after its size has been checked.
+    An anti-join against the distinct cleaned Origin values keeps both cases:
+    a null Origin matches nothing.
     """
-    current = latest_versions(requests_table(spark, folder), REQUEST_KEY, REQUEST_TIME).select(REQUEST_KEY, CATEGORY)
-    known = cleaned_rows(spark, folder).select(CATEGORY).distinct().withColumn("_known", F.lit(True))
-    return (
-        join_small_side(current, known, CATEGORY, "left")
-        .filter(F.col("_known").isNull())
-        .select(
-            REQUEST_KEY,
-            CATEGORY,
-            F.when(F.col(CATEGORY).isNull(), F.lit("null")).otherwise(F.lit("unseen")).alias("reason"),
-        )
+    requests = requests_table(spark, folder).select(REQUEST_KEY, REQUEST_TIME, CATEGORY)
+    current = latest_versions(requests, REQUEST_KEY, REQUEST_TIME)
+    known = cleaned_rows(spark, folder).select(CATEGORY).distinct()
+    return current.join(known, CATEGORY, "left_anti").select(
+        REQUEST_KEY,
+        CATEGORY,
+        F.when(F.col(CATEGORY).isNull(), F.lit("null")).otherwise(F.lit("unseen")).alias("reason"),
     )
 
 
 def measurement_consensus(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per measured request: measurements, distinct labs (case and spaces ignored), MPG summary."""
+    """One row per measured request: measurements, distinct labs (case and surrounding white space ignored), MPG summary."""
     measured = read_table(spark, folder, "mpg_measurements").filter(F.col("measured_mpg").isNotNull())
     per_request = measured.groupBy(REQUEST_KEY).agg(
         F.count(F.lit(1)).alias("n_measurements"),
-        F.count_distinct(F.lower(F.trim(F.col("lab_code")))).alias("n_labs"),
+        F.count_distinct(F.lower(F.regexp_replace("lab_code", r"(?U)^\s+|\s+$", ""))).alias("n_labs"),
         F.avg("measured_mpg").alias("mean_mpg"),
         F.min("measured_mpg").alias("min_mpg"),
         F.max("measured_mpg").alias("max_mpg"),
@@ -77,8 +72,7 @@ def request_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     minimum and subtracted from the day's versions.
     """
     raw = requests_table(spark, folder)
-    # Both branches start from the same narrow projection, so Spark computes the
-    # distinct versions once and reuses that shuffle.
+    # Both branches read the same columns of the distinct versions, so they share one shuffle.
     versions = distinct_versions(
         raw.select(REQUEST_KEY, REQUEST_TIME, (~all_present(raw, FEATURES)).alias("_incomplete")),
         REQUEST_KEY,
@@ -95,8 +89,8 @@ def request_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
     firsts = (
         versions.groupBy(REQUEST_KEY)
-        .agg(F.min(REQUEST_TIME).alias("_first"))
-        .groupBy(utc_date(F.col("_first")).alias("day"))
+        .agg(F.min(F.struct(REQUEST_TIME, "_incomplete")).alias("_first"))
+        .groupBy(utc_date(F.col(f"_first.{REQUEST_TIME}")).alias("day"))
         .agg(F.count(F.lit(1)).alias("_n_first"))
     )
     return per_day.join(firsts, "day", "left").select(
@@ -119,7 +113,7 @@ def predictions_of(table: DataFrame) -> DataFrame:
 
 
 def upsert_predictions(
-    fitted, requests: DataFrame, table_path: str, quarantine_path: str, buckets: int = 32, quarantine_all: bool = False
+    fitted, requests: DataFrame, table_path: str, quarantine_path: str, rows_per_bucket: int = ROWS_PER_BUCKET, quarantine_all: bool = False
 ) -> None:
     """Score the latest version of each request and upsert it into the predictions table.
 
@@ -131,7 +125,7 @@ def upsert_predictions(
     pool = distinct_versions(requests, REQUEST_KEY, REQUEST_TIME) if quarantine_all else latest
     incomplete = pool.filter(~all_present(pool, FEATURES))
     append_distinct(incomplete, quarantine_path, [REQUEST_KEY, REQUEST_TIME])
-    upsert_latest(score_versions(fitted, latest), table_path, REQUEST_KEY, REQUEST_TIME, [PREDICTION], buckets)
+    upsert_latest(score_versions(fitted, latest), table_path, REQUEST_KEY, REQUEST_TIME, [PREDICTION], rows_per_bucket)
 
 
 def score_requests_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +174,7 @@ FROM l WHERE Origin IS NULL OR Origin NOT IN (SELECT Origin FROM known)
 """
 
 MEASUREMENT_CONSENSUS_SQL = """
-SELECT m.request_id, COUNT(*) AS n_measurements, COUNT(DISTINCT lower(trim(lab_code))) AS n_labs,
+SELECT m.request_id, COUNT(*) AS n_measurements, COUNT(DISTINCT lower(regexp_replace(lab_code, '^\\s+|\\s+$', '', 'g'))) AS n_labs,
        AVG(measured_mpg) AS mean_mpg, MIN(measured_mpg) AS min_mpg, MAX(measured_mpg) AS max_mpg,
        MAX(measured_at) AS last_measured_at,
        bool_or(r.request_id IS NOT NULL) AS has_request

@@ -16,7 +16,7 @@ from odometer.columns import CONTENT, FEATURES, LABEL
 from odometer.functions.values import all_present, utc_date
 from odometer.operators import cleaning, profiling
 from odometer.plans.prepare import raw_specs, write_cleaned
-from odometer.operators.upsert import BUCKET, insert_new_rows, write_bucketed
+from odometer.operators.upsert import insert_new_rows
 from odometer.sources import tables
 from odometer.workspace import run_folder
 
@@ -32,12 +32,15 @@ def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_spec_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job: write the cleaned table as Parquet and return the written rows.
+    """The cleaning job: write the cleaned table as Parquet and return the written rows."""
+    return clean_with_profile(spark, folder, run_folder(spark, "clean_spec_records"))
 
-    The job's profile counts over the raw rows are the ``group_count`` and
-    ``cleaning_report`` jobs.
-    """
-    return write_cleaned(spark, folder, run_folder(spark, "clean_spec_records"))
+
+def clean_with_profile(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Write ``cleaned``, and the raw rows' ``origin_counts`` and ``cleaning_report``, under ``run``; return cleaned."""
+    group_count(spark, folder).write.parquet(f"{run}/origin_counts")
+    cleaning_report(spark, folder).write.parquet(f"{run}/cleaning_report")
+    return write_cleaned(spark, folder, run)
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +90,8 @@ def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table built from loads before the cutoff, then merged with the cleaned later loads.
 
-    The first state is written as a table in hash buckets of the nine content
-    values; the merge inserts only cleaned rows the table does not hold,
-    reading just the buckets they fall into and rewriting nothing.
+    The merge appends the cleaned rows that the table does not hold and
+    rewrites nothing.
     """
     table = f"{run_folder(spark, 'incremental_clean_merge')}/cleaned"
     return merge_after_cutoff(raw_specs(spark, folder), table, MERGE_CUTOFF)
@@ -100,9 +102,9 @@ def merge_after_cutoff(raw: DataFrame, table: str, cutoff: datetime) -> DataFram
     instant = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
     before = cleaning.clean(raw.filter(F.col("loaded_at") < instant), CONTENT)
     after = cleaning.clean(raw.filter(F.col("loaded_at") >= instant), CONTENT)
-    write_bucketed(before, table, CONTENT)
+    before.write.parquet(table)
     insert_new_rows(after, table, CONTENT)
-    return raw.sparkSession.read.parquet(table).drop(BUCKET)
+    return raw.sparkSession.read.parquet(table)
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from odometer.operators import evaluation, model as mdl, profiling, ridge
 from odometer.operators.splitting import split_balance
 from odometer.plans.prepare import HASH_KEY, prepare
 from odometer.plans.ridge_sql import hash_side_sql, ridge_report_sql
-from odometer.plans.specs import CLEANED_ROWS_SQL
+from odometer.plans.specs import CLEANED_ROWS_SQL, cleaned_rows
 from odometer.sources.tables import read_table
 
 CANONICAL_ORIGINS = ["American", "Japanese", "European"]
@@ -95,7 +95,7 @@ def string_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned row with ``features``: the six features as an array of doubles, in order."""
-    cleaned = prepare(spark, folder, "assemble_features", fit=False).cleaned
+    cleaned = cleaned_rows(spark, folder)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol=VECTOR_OUT).transform(cleaned)
     return assembled.select(*CONTENT, vector_to_array(VECTOR_OUT).alias("features"))
 

@@ -11,12 +11,16 @@ from odometer.functions.values import hashable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Longer than any backfill reaches back.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass
 class StreamSource:
     """A directory of Parquet files read as a stream.
 
-    ``pattern`` selects the files (e.g. one table file inside a data folder);
+    Files are taken whatever their date: Spark's default would skip, without an
+    error, those dated a week or more before the newest one seen. ``pattern`` selects the files (e.g. one table file inside a data folder);
     ``max_files_per_trigger`` bounds each micro-batch.
     """
 
@@ -26,7 +30,7 @@ class StreamSource:
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
+        reader = spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern).option("maxFileAge", MAX_FILE_AGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(self.directory)

@@ -13,18 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odometer.operators.model import load_model
+from odometer.operators.upsert import ROWS_PER_BUCKET
 from odometer.plans.requests import upsert_predictions
 from odometer.streaming.common import StreamSource
 
 
 def run_score_requests(
-    spark: SparkSession, source: StreamSource, model_path: str, table: str, quarantine: str, checkpoint: str, buckets: int = 32
+    spark: SparkSession, source: StreamSource, model_path: str, table: str, quarantine: str, checkpoint: str, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> None:
     """Score every request version available in ``source`` into the predictions ``table``."""
     fitted = load_model(model_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_predictions(fitted, batch, table, quarantine, buckets, quarantine_all=True)
+        batch.persist()  # the merge reads it several times
+        upsert_predictions(fitted, batch, table, quarantine, rows_per_bucket, quarantine_all=True)
+        batch.unpersist()
 
     query = (
         source.read(spark)

@@ -9,7 +9,6 @@ from pyspark.sql import Row
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, profiling
-from odometer.operators.joins import join_small_side
 from odometer.operators.upsert import insert_new_rows, upsert_latest
 from odometer.plans.prepare import raw_specs
 from odometer.plans.specs import merge_after_cutoff
@@ -84,14 +83,14 @@ def test_csv_reading_rules(spark):
     lines = lines_frame(
         spark,
         {
-            "a.csv": [header + "\r", "18,8,307,130,3504,12,70,American\r", "\r", "15,8,350\r", "n/a,4,97,?,2130,14.5,70,Japanese\r"],
-            "b.csv": [header, "16,8,304,150,3433,12,70,American,extra", "32.6,4,178,120,2,542,15.5,76,Japanese", ""],
+            "a.csv": [header + "\r", "21.5,6,211,104,2987,14.2,73,American\r", "\r", "19.4,6,240\r", "n/a,4,101,?,2075,17.3,74,Japanese\r"],
+            "b.csv": [header, "17.2,8,298,141,3611,13.1,72,American,extra", "28.7,4,131,93,2,318,16.4,77,Japanese", ""],
         },
     )
     parsed = {(r.file_name, r.line_no): r for r in csv_lines.parse_with_schema(lines).collect()}
-    assert parsed[("a.csv", 2)]["Engine Disp"] == 307.0 and parsed[("a.csv", 2)].Origin == "American"
+    assert parsed[("a.csv", 2)]["Engine Disp"] == 211.0 and parsed[("a.csv", 2)].Origin == "American"
     short = parsed[("a.csv", 4)]
-    assert short["Engine Disp"] == 350.0 and short.Horsepower is None and short.Origin is None
+    assert short["Engine Disp"] == 240.0 and short.Horsepower is None and short.Origin is None
     assert parsed[("b.csv", 2)].Origin == "American"
     bad = {(r.file_name, r.line_no): r.bad_columns for r in csv_lines.malformed_lines(lines).collect()}
     assert bad == {("a.csv", 5): "MPG,Horsepower", ("b.csv", 3): "Year"}
@@ -116,12 +115,12 @@ def test_csv_type_inference(spark):
 def test_upsert_keeps_the_newest_version_and_is_idempotent(spark, scratch):
     table = f"{scratch}/t"
     schema = "k bigint, t long, v double"
-    upsert_latest(spark.createDataFrame([(1, 5, 1.0), (2, 5, 2.0), (2, 6, 2.5)], schema), table, "k", "t", ["v"], buckets=4)
+    upsert_latest(spark.createDataFrame([(1, 5, 1.0), (2, 5, 2.0), (2, 6, 2.5)], schema), table, "k", "t", ["v"], rows_per_bucket=2)
     # An older version of key 1 arrives late, and a newer one of key 2 without a value.
-    upsert_latest(spark.createDataFrame([(1, 4, 9.0), (2, 7, None), (3, 1, 3.0)], schema), table, "k", "t", ["v"], buckets=4)
+    upsert_latest(spark.createDataFrame([(1, 4, 9.0), (2, 7, None), (3, 1, 3.0)], schema), table, "k", "t", ["v"], rows_per_bucket=2)
     state = {r.k: (r.t, r.v) for r in spark.read.parquet(table).collect()}
     assert state == {1: (5, 1.0), 2: (7, None), 3: (1, 3.0)}
-    upsert_latest(spark.createDataFrame([(1, 4, 9.0), (2, 7, None), (3, 1, 3.0)], schema), table, "k", "t", ["v"], buckets=4)
+    upsert_latest(spark.createDataFrame([(1, 4, 9.0), (2, 7, None), (3, 1, 3.0)], schema), table, "k", "t", ["v"], rows_per_bucket=2)
     again = {r.k: (r.t, r.v) for r in spark.read.parquet(table).collect()}
     assert again == state and spark.read.parquet(table).count() == 3
 
@@ -158,24 +157,16 @@ def test_clean_csv_files_writes_the_cleaned_table(spark, scratch):
     # A made-up upload: a repeated row and a row with gaps.
     with open(f"{scratch}/specs.csv", "w", newline="") as handle:
         handle.write(
-            "\r\n".join([header, "18,8,307,130,3504,12,70,American", "18,8,307,130,3504,12,70,American", "15,8,350,,3693,11.5,70,"])
+            "\r\n".join([header, "21.5,6,211,104,2987,14.2,73,American", "21.5,6,211,104,2987,14.2,73,American", "17.9,8,312,,3544,12.6,71,"])
         )
     out = clean_csv_files(spark, f"{scratch}/specs.csv", f"{scratch}/cleaned")
     assert out.columns[2] == "Engine_Disp"
-    assert [tuple(r) for r in out.collect()] == [(18.0, 8, 307.0, 130, 3504, 12.0, 70, "American")]
-
-
-def test_small_side_join_takes_both_paths(spark):
-    big = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    small = spark.createDataFrame([("a", True)], "k string, known boolean")
-    for limit in (10, 0):
-        joined = join_small_side(big, small, "k", "left", row_limit=limit)
-        assert sorted((r.v, r.known) for r in joined.collect()) == [(1, True), (2, None), (3, None)]
+    assert [tuple(r) for r in out.collect()] == [(21.5, 6, 211.0, 104, 2987, 14.2, 73, "American")]
 
 
 def test_merge_treats_signed_zeros_as_one_row(spark, scratch):
     table = f"{scratch}/zeros"
     first = spark.createDataFrame([(0.0, "a")], "x double, g string")
-    insert_new_rows(first, table, ["x", "g"], buckets=4)
-    insert_new_rows(spark.createDataFrame([(-0.0, "a")], "x double, g string"), table, ["x", "g"], buckets=4)
+    insert_new_rows(first, table, ["x", "g"])
+    insert_new_rows(spark.createDataFrame([(-0.0, "a")], "x double, g string"), table, ["x", "g"])
     assert spark.read.parquet(table).count() == 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -65,6 +68,19 @@ def test_clean_ingest_survives_a_restart(spark, scratch):
     assert rows_set(got, CONTENT) == rows_set(cleaning.clean(all_rows(spark), CONTENT), CONTENT)
 
 
+def test_files_with_an_old_date_are_read(spark, scratch):
+    landing, sink, checkpoint = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/checkpoint"
+    land(spark, landing, [(0, FILES[0])])
+    run_clean_ingest(spark, landed_source(spark, landing), sink, checkpoint)
+    land(spark, landing, [(1, FILES[1]), (3, FILES[3])])
+    old = time.time() - 10 * 86400
+    for file in glob.glob(f"{landing}/part-00[13]/*"):
+        os.utime(file, (old, old))
+    run_clean_ingest(spark, landed_source(spark, landing), sink, checkpoint)
+    want = spark.createDataFrame([r for i in (0, 1, 3) for r in FILES[i]], SPEC_SCHEMA)
+    assert rows_set(spark.read.parquet(sink), CONTENT) == rows_set(cleaning.clean(want, CONTENT), CONTENT)
+
+
 def test_cleaning_report_counts_grow_to_the_batch_values(spark, scratch):
     landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/checkpoint"
     land(spark, landing, list(enumerate(FILES))[:1])
@@ -120,11 +136,11 @@ def test_streaming_scores_equal_the_batch_upsert(spark, scratch):
         spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{i:03d}")
     source = StreamSource(f"{landing}/*", spark.createDataFrame([], REQUEST_SCHEMA).schema, "*.parquet", 1)
     table, checkpoint = f"{scratch}/stream-table", f"{scratch}/checkpoint"
-    run_score_requests(spark, source, fitted.model_path, table, f"{scratch}/q1", checkpoint, buckets=4)
+    run_score_requests(spark, source, fitted.model_path, table, f"{scratch}/q1", checkpoint, rows_per_bucket=2)
     streamed = predictions_of(spark.read.parquet(table))
     everything = spark.createDataFrame([r for rows in REQUEST_FILES for r in rows], REQUEST_SCHEMA)
     batch_table = f"{scratch}/batch-table"
-    upsert_predictions(fitted.model, everything, batch_table, f"{scratch}/q2", buckets=4)
+    upsert_predictions(fitted.model, everything, batch_table, f"{scratch}/q2", rows_per_bucket=2)
     batch = predictions_of(spark.read.parquet(batch_table))
     got = {r.request_id: (r.requested_at, r.prediction) for r in streamed.collect()}
     assert got == {r.request_id: (r.requested_at, r.prediction) for r in batch.collect()}
