@@ -56,6 +56,18 @@ def repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fill(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns with their repeat counts that hold every document, ``counts[n]`` of them being n tokens long.
 
+    Triples of short documents can leave too few of them for the long ones. So the plan is
+    made with all patterns, with those that hold a document of over half the capacity, and
+    with pairs alone, and the one with the fewest sequences is taken.
+    """
+    patterns = full_patterns(counts, capacity)
+    choices = [patterns, patterns[patterns.max(axis=1, initial=0) > capacity // 2], patterns[patterns[:, 2] == 0]]
+    return min((fill_with(x, counts, capacity) for x in choices), key=lambda plan: sum(n for _, n in plan))
+
+
+def fill_with(patterns: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """The plan that uses the given patterns.
+
     The fitted patterns, rounded down, come first. What they leave is packed by best fit
     from the longest length: each free space takes the longest length that fits, and a
     pattern repeats as long as its lengths last.
@@ -73,7 +85,6 @@ def fill(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]
 
     if left[capacity]:
         take((capacity,))
-    patterns = full_patterns(left, capacity)
     if len(patterns):
         fitted = np.floor(repeats(patterns, left) + 1e-6).astype(np.int64)
         for i in np.argsort(-fitted, kind="stable"):
