@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from odometer.llm.texts import distinct_runs, utf8
 
 #: Pieces an encoder keeps. Beyond it the kept ones are dropped and learned anew.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 1_500_000
 
 # Where a text may be cut: before a space, line feed or one of . , ; : ! ? that follows an
 # ASCII letter or digit or a Latin letter of two bytes, and between one of those marks and a
