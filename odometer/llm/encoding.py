@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ class Encoder:
                 self.ids = np.concatenate((self.ids, self.ids))
             self.lengths[n : n + len(part)] = sizes
             self.starts[n : n + len(part)] = self.used + np.cumsum(sizes) - sizes
-            self.ids[self.used : self.used + total] = np.fromiter((x for ids in found for x in ids), np.uint32, total)
+            self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
             self.used += total
             self.number.update(zip(part, range(n, n + len(part))))
 

@@ -36,16 +36,21 @@ def pack(values: np.ndarray) -> Packed:
     full = np.zeros(rows * BLOCK, np.uint64)
     full[:n] = values
     grid[:, :BLOCK] = full.reshape(rows, BLOCK)
-    chosen = np.zeros((rows, BLOCK), np.uint8)
-    for selector in range(len(PACKINGS), 0, -1):
-        count, bits = PACKINGS[selector - 1]
+    narrowest = np.zeros(grid.shape, np.uint8)  # for each value, the first packing wide enough
+    for _, bits in PACKINGS:
         wide = grid >> np.uint64(bits) != 0
         if not wide.any():
-            chosen[:] = selector
-            continue
-        above = np.zeros((rows, grid.shape[1] + 1), np.int16)
-        np.cumsum(wide, axis=1, out=above[:, 1:])
-        chosen[above[:, count : count + BLOCK] == above[:, :BLOCK]] = selector
+            break
+        narrowest += wide
+    chosen, window = np.zeros((rows, BLOCK), np.uint8), 1
+    for selector in range(len(PACKINGS), 0, -1):
+        while window < PACKINGS[selector - 1][0]:  # widen to the values that a word of this packing holds
+            step = min(window, PACKINGS[selector - 1][0] - window)
+            narrowest, window = np.maximum(narrowest[:, :-step], narrowest[:, step:]), window + step
+        fits = narrowest[:, :BLOCK] < selector
+        if not fits.any():
+            break
+        np.copyto(chosen, selector, where=fits)
     row, at, found = np.arange(rows), np.zeros(rows, np.int64), []
     while len(row):
         selector = chosen[row, at]
@@ -58,15 +63,18 @@ def pack(values: np.ndarray) -> Packed:
     order = np.argsort(row, kind="stable")
     row, at, selector = row[order], at[order], selector[order]
     words = selector.astype(np.uint64) << np.uint64(60)
+    flat, first = grid.ravel(), row * grid.shape[1] + at
     for s in np.unique(selector):
         own = np.flatnonzero(selector == s)
         if s == 0:
-            escapes = grid[row[own], at[own]]
+            escapes = flat[first[own]]
             words[own] = np.arange(len(own), dtype=np.uint64)
             continue
         count, bits = PACKINGS[s - 1]
+        place, coded = first[own], words[own]
         for j in range(count):
-            words[own] |= grid[row[own], at[own] + j] << np.uint64(bits * j)
+            coded |= flat[place + j] << np.uint64(bits * j)
+        words[own] = coded
     return Packed(words, np.searchsorted(row, np.arange(rows)).astype(np.uint64), escapes if (selector == 0).any() else np.zeros(0, np.uint64), n)
 
 
