@@ -11,8 +11,10 @@ exactly, on the original vectors.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from odometer.workspace import table_path
 #: A block's rows at most, and at least while there are more blocks than shuffle partitions.
 BLOCK_ROWS, SMALL_BLOCK = 250_000, 4_096
 QUERY_ROWS = 50_000
+#: Queries whose cells are looked up together.
+PROBED_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -68,25 +72,32 @@ class Tables:
         shape = (how.tables, units.shape[1], how.directions)
         self.axes, self.shifts = random.standard_normal(shape) / how.width, random.random((how.tables, how.directions))
         self.code = random.integers(1, 1 << 62, how.directions) | 1
-        self.cells = []
+        self.crossed = np.array([[rank in ranks for ranks in probe_sets(how.directions, how.probes)] for rank in range(2 * how.directions)], np.int64)
+        self.cells, orders = [], []
         for axes, shift in zip(self.axes, self.shifts):
             keys = np.floor(units @ axes + shift).astype(np.int64) @ self.code
-            order = np.argsort(keys, kind="stable")
-            self.cells.append((keys[order], order))
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """Positions of the block's vectors that share a probed cell with the unit vector, in any table."""
-        m, hit = self.how.directions, np.zeros(self.n, bool)
-        for axes, shift, (keys, order) in zip(self.axes, self.shifts, self.cells):
-            at = query @ axes + shift
+            cells, sizes = np.unique(keys, return_counts=True)
+            self.cells.append((cells, sizes, len(orders) * self.n + np.cumsum(sizes) - sizes))
+            orders.append(np.argsort(keys, kind="stable"))
+        self.order = np.concatenate(orders)
+
+    def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each unit vector, the positions of the block's vectors that share a probed cell with it, in any table."""
+        m, sizes, starts = self.how.directions, [], []
+        for axes, shift, (cells, cell_sizes, cell_starts) in zip(self.axes, self.shifts, self.cells):
+            at = queries @ axes + shift
             cell = np.floor(at)
-            borders = np.argsort(np.concatenate((at - cell, 1 - at + cell)))  # below m: downwards, else upwards
+            borders = np.argsort(np.concatenate((at - cell, 1 - at + cell), axis=1), axis=1)  # below m: downwards, else upwards
             moves = np.where(borders < m, -1, 1) * self.code[borders % m]
-            probes = cell.astype(np.int64) @ self.code + np.array([moves[list(s)].sum() for s in probe_sets(m, self.how.probes)], np.int64)
-            first, last = np.searchsorted(keys, probes), np.searchsorted(keys, probes, side="right")
-            for a, b in zip(first[last > first].tolist(), last[last > first].tolist()):
-                hit[order[a:b]] = True
-        return np.flatnonzero(hit)
+            probes = (cell.astype(np.int64) @ self.code)[:, None] + moves @ self.crossed
+            found = np.minimum(np.searchsorted(cells, probes), len(cells) - 1)
+            sizes.append(np.where(cells[found] == probes, cell_sizes[found], 0))
+            starts.append(cell_starts[found])
+        for size, start in zip(np.concatenate(sizes, axis=1), np.concatenate(starts, axis=1)):
+            start, size = start[size > 0], size[size > 0]
+            hit = np.zeros(self.n, bool)
+            hit[self.order[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]] = True
+            yield np.flatnonzero(hit)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -100,9 +111,10 @@ def search_block(vectors: pa.Table, queries: pa.Table, k: int, how: Hashing) ->
         data, ids = _matrix(vectors), vectors.column("id").to_numpy()
         lengths = np.sqrt((data * data).sum(axis=1))
         tables = Tables(data / lengths[:, None], how)
-        for query, own in zip(_matrix(queries), queries.column("id").to_numpy()):
-            length = np.sqrt((query * query).sum())
-            near = tables.candidates(query / length)
+        asked, askers = _matrix(queries), queries.column("id").to_numpy()
+        norms = np.sqrt((asked * asked).sum(axis=1))
+        batches = (tables.candidates(asked[i : i + PROBED_AT_ONCE] / norms[i : i + PROBED_AT_ONCE, None]) for i in range(0, len(asked), PROBED_AT_ONCE))
+        for query, own, length, near in zip(asked, askers, norms, chain.from_iterable(batches)):
             near = near[ids[near] != own]
             if len(near) < k:
                 near = np.flatnonzero(ids != own)
