@@ -112,6 +112,17 @@ def predictions_of(table: DataFrame) -> DataFrame:
     return table.filter(F.col(PREDICTION).isNotNull()).select(REQUEST_KEY, REQUEST_TIME, PREDICTION)
 
 
+def quarantined_of(table: DataFrame) -> DataFrame:
+    """The request versions of a quarantine table that lack a feature, with their features as stored."""
+    return table.select(REQUEST_KEY, REQUEST_TIME, *FEATURES)
+
+
+def incomplete_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct request version that cannot be scored because a feature is null or NaN."""
+    versions = distinct_versions(requests_table(spark, folder), REQUEST_KEY, REQUEST_TIME)
+    return quarantined_of(versions.filter(~all_present(versions, FEATURES)))
+
+
 def upsert_predictions(
     fitted, requests: DataFrame, table_path: str, quarantine_path: str, rows_per_bucket: int = ROWS_PER_BUCKET, quarantine_all: bool = False
 ) -> None:
@@ -184,6 +195,11 @@ WHERE measured_mpg IS NOT NULL
 GROUP BY m.request_id
 """
 
+INCOMPLETE_VERSIONS_SQL = f"""
+SELECT DISTINCT ON (request_id, requested_at) request_id, requested_at, {", ".join(FEATURES)}
+FROM score_requests WHERE NOT ({_FEATURES_PRESENT_SQL})
+"""
+
 REQUEST_VOLUME_DAILY_SQL = f"""
 WITH v AS (SELECT DISTINCT ON (request_id, requested_at) * FROM score_requests),
      f AS (SELECT request_id, MIN(requested_at) AS first_at FROM v GROUP BY request_id)

@@ -32,6 +32,7 @@ CASES = [
     (requests.latest_request_versions, requests.LATEST_REQUEST_VERSIONS_SQL),
     (requests.unseen_origin_requests, requests.UNSEEN_ORIGIN_REQUESTS_SQL),
     (requests.measurement_consensus, requests.MEASUREMENT_CONSENSUS_SQL),
+    (requests.incomplete_versions, requests.INCOMPLETE_VERSIONS_SQL),
     (requests.request_volume_daily, requests.REQUEST_VOLUME_DAILY_SQL),
     (uploads.csv_ingest_with_schema, uploads.PARSED_UPLOAD_ROWS_SQL),
     (uploads.csv_malformed_lines, uploads.MALFORMED_UPLOAD_LINES_SQL),
