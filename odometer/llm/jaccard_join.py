@@ -100,14 +100,21 @@ def could_link(a: str, b: str, percent: int) -> Column:
 
 
 def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarity, path: str) -> DataFrame:
-    """Write the shingles of the given nodes, a row per node and fragment, from one text of each."""
-    chosen = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    """Write the shingles of the given nodes, a row per node and fragment, from one text of each.
+
+    A task reads each text once, however many copies it meets, so a text that is much of
+    the corpus sends a row per task and fragment to the shuffle, not one per copy.
+    """
+    chosen = sets.groupBy("node").agg(F.min("text_hash").alias("text_hash")).join(nodes, "node", "left_semi")
     bitmap = texts.sparkSession.sparkContext.broadcast(hash_filter(chosen, "text_hash", FILTER_BITS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(0, np.int64)
         for batch in batches:
-            wanted = maybe_in(bitmap.value, batch.column("text_hash").to_numpy().view(np.uint64))
-            for part in byte_slices(batch.filter(pa.array(wanted))):
+            hashes, rows = np.unique(batch.column("text_hash").to_numpy(), return_index=True)
+            wanted = maybe_in(bitmap.value, hashes.view(np.uint64)) & ~np.isin(hashes, done)
+            done = np.concatenate((done, hashes[wanted]))
+            for part in byte_slices(batch.take(pa.array(rows[wanted]))):
                 found = distinct(shingles(words(part.column("text")), how.width))
                 hashes = found.hashes.view(np.int64)
                 for node, a, b in zip(set_hashes(found).view(np.int64), found.bounds, found.bounds[1:]):
