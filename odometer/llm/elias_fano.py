@@ -1,4 +1,4 @@
-"""Elias-Fano coded monotone sequences and a two-level n-gram trie made of them."""
+"""Elias-Fano coded monotone sequences and a three-level n-gram trie made of them."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def mapped(array: np.ndarray) -> np.ndarray:
         return np.memmap(file, array.dtype, "r", shape=array.shape)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 class EliasFano:
     """Ascending unsigned values: low bits side by side, high bits in unary, both memory-mapped.
 
@@ -69,30 +74,64 @@ class EliasFano:
                 out[own] = np.where(values[at] == wanted[own], at + k * CHUNK, -1)
         return out
 
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """The values at these positions."""
+        out = np.zeros(len(positions), np.uint64)
+        chunk = positions // CHUNK
+        for k in np.flatnonzero(np.bincount(chunk)):
+            own = np.flatnonzero(chunk == k)
+            out[own] = self.chunk(k)[positions[own] - k * CHUNK]
+        return out
+
+
+class Level:
+    """The children of every node of the level above, and a pointer from each node to its first child.
+
+    Children are 32-bit hashes, ascending within a node. Each is stored as its distance
+    from the last child of the node before, so that both the pointers and the children are
+    ascending sequences.
+    """
+
+    def __init__(self, starts: np.ndarray, children: np.ndarray):
+        """``starts``: position of each node's first child; every node has one."""
+        edges = np.append(starts, len(children))
+        value = children.astype(np.uint64) + np.uint64(1)
+        past = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value[edges[1:] - 1], dtype=np.uint64)))
+        self.pointers = EliasFano(edges)
+        self.children = EliasFano(value + np.repeat(past[:-1], np.diff(edges)))
+
+    def find(self, parents: np.ndarray, children: np.ndarray) -> np.ndarray:
+        """Position of each child of the parent at the given position; -1 where it, or the parent (-1), is absent."""
+        out = np.full(len(parents), -1, np.int64)
+        known = np.flatnonzero(parents >= 0)
+        first, end = self.pointers.at(np.concatenate((parents[known], parents[known] + 1))).astype(np.int64).reshape(2, -1)
+        past = np.zeros(len(known), np.uint64)
+        past[first > 0] = self.children.at(first[first > 0] - 1)
+        at = self.children.find(past + children[known].astype(np.uint64) + np.uint64(1))
+        out[known] = np.where((at >= first) & (at < end), at, -1)
+        return out
+
 
 class Trie:
-    """Values of pairs (word, word before it). Words are 64-bit hashes, the words before them 32-bit ones.
+    """Counts of words, of pairs (word, word before it) and of triples (with the word before that).
 
-    The second level stores each child relative to its parent: parent position * 2 ** 32 +
-    child. That makes the whole level one ascending sequence, so it needs no pointer per
-    parent to be searched. Values are rounded to 65,536 evenly spaced steps.
+    Words are 64-bit hashes, those before them 32-bit ones.
     """
 
-    def __init__(self, words: np.ndarray, parents: np.ndarray, before: np.ndarray, values: np.ndarray):
-        """``words`` ascending; pairs in ascending order of ``parents`` (positions in words) and ``before``."""
-        self.words = EliasFano(words)
-        self.pairs = EliasFano(parents.astype(np.uint64) << np.uint64(32) | before.astype(np.uint64))
-        self.least = float(values.min()) if len(values) else 0.0
-        self.step = (float(values.max()) - self.least) / 65535 if len(values) else 0.0
-        self.codes = mapped(np.rint((values - self.least) / (self.step or 1)).astype(np.uint16))
-
-    def find(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair is held, and its value (0 where it is not)."""
-        parent = self.words.find(words)
-        at = np.full(len(words), -1, np.int64)
-        known = np.flatnonzero(parent >= 0)
-        at[known] = self.pairs.find(parent[known].astype(np.uint64) << np.uint64(32) | before[known].astype(np.uint64))
-        held = at >= 0
-        value = np.zeros(len(words))
-        value[held] = self.least + self.step * self.codes[at[held]]
-        return held, value
+    def __init__(self, words: np.ndarray, before: np.ndarray, earlier: np.ndarray, counts: np.ndarray):
+        """A row per triple, in ascending order of word, ``before`` and ``earlier``; triples may repeat."""
+        new_word = changes(words)
+        new_pair = new_word | changes(before)
+        new_triple = new_pair | changes(earlier)
+        starts = [np.flatnonzero(x) for x in (new_word, new_pair, new_triple)]
+        self.words = EliasFano(words[starts[0]])
+        self.pairs = Level(np.searchsorted(starts[1], starts[0]), before[starts[1]])
+        self.triples = Level(np.searchsorted(starts[2], starts[1]), earlier[starts[2]])
+        sums = [np.add.reduceat(counts, x, dtype=np.int64) if len(x) else np.zeros(0, np.int64) for x in starts]
+        self.counts = [mapped(x.astype(np.min_scalar_type(x.max(initial=0)))) for x in sums]
+
+    def count(self, level: int, at: np.ndarray) -> np.ndarray:
+        """Counts of the nodes at these positions of a level (0 to 2); 0 for -1."""
+        out = np.zeros(len(at), np.int64)
+        out[at >= 0] = self.counts[level][at[at >= 0]]
+        return out

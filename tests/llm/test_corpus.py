@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from odometer.llm import additive_model
 from odometer.llm.components import components
 from odometer.llm.decontamination import find_items
-from odometer.llm.elias_fano import EliasFano
+from odometer.llm.elias_fano import EliasFano, Trie
 from odometer.llm.jaccard_join import Similarity, similar_groups
-from odometer.llm.language_model import PRIOR, score_texts
+from odometer.llm.language_model import PRIOR, WEIGHT, score_texts
 from odometer.llm.quality import fit_quality, with_quality
 from tests.llm.brute import DOCUMENTS, documents, sentence, shingles, words
 
@@ -66,13 +66,15 @@ def test_likelihood_equals_the_formula(spark):
     tokens = [[*words(t), None] for _, t, *_ in rows]
     single = Counter(w for r, t in zip(rows, tokens) if not held(r[0]) for w in t)
     pairs = Counter(p for r, t in zip(rows, tokens) if not held(r[0]) for p in zip([0, *t], t))
+    triples = Counter(p for r, t in zip(rows, tokens) if not held(r[0]) for p in zip([0, 0, *t], [0, *t], t))
     total, kinds = sum(single.values()), len(single)
     chance = lambda w: (single[w] + 1) / (total + kinds + 1)
     before = lambda v: single[None] if v == 0 else single[v]
+    both = lambda u, v: single[None] if v == 0 else pairs[u, v]
     want = []
     for r, t in zip(rows, tokens):
         base = sum(math.log10(chance(w)) for w in t)
-        score = sum(math.log10((pairs[v, w] + PRIOR * chance(w)) / (before(v) + PRIOR)) for v, w in zip([0, *t], t))
+        score = sum(math.log10((pairs[v, w] + WEIGHT * triples[u, v, w] + PRIOR * chance(w)) / (before(v) + WEIGHT * both(u, v) + PRIOR)) for u, v, w in zip([0, 0, *t], [0, *t], t))
         want.append((r[0], held(r[0]), len(t), sum(single[w] > 0 for w in t), total, base, score))
     got = score_texts(spark.createDataFrame(rows, DOCUMENTS).repartition(3), F.col("doc_id") % 5 == 2).collect()
     for a, b in zip(sorted(map(tuple, got), key=repr), sorted(want, key=repr), strict=True):
@@ -89,6 +91,20 @@ def test_elias_fano_finds_what_it_holds():
         assert (EliasFano(values).find(wanted) == np.where(values[at] == wanted, at, -1)).all()
 
 
+def test_trie_counts_words_pairs_and_triples():
+    draw = np.random.default_rng(5).integers(0, 60, (90_000, 3))
+    rows = draw[np.lexsort(draw.T[::-1])]
+    words, before, earlier = rows[:, 0].astype(np.uint64) << np.uint64(50), rows[:, 1].astype(np.uint32), rows[:, 2].astype(np.uint32)
+    trie = Trie(words, before, earlier, np.ones(len(rows), np.int64))
+    wanted = np.random.default_rng(6).integers(0, 64, (3_000, 3))
+    at = [trie.words.find(wanted[:, 0].astype(np.uint64) << np.uint64(50))]
+    at.append(trie.pairs.find(at[0], wanted[:, 1]))
+    at.append(trie.triples.find(at[1], wanted[:, 2]))
+    for level, found in enumerate(at):
+        counts = Counter(tuple(r) for r in rows[:, : level + 1].tolist())
+        assert trie.count(level, found).tolist() == [counts[tuple(r)] for r in wanted[:, : level + 1].tolist()]
+
+
 def test_quality_is_learned_from_labels(spark):
     good = [(i, sentence(i, 80, 5000).replace(" w1", ". W1"), "en", "") for i in range(200)]
     bad = [(i, sentence(i, 80, 3).replace(" ", " $$# "), "en", "") for i in range(200, 400)]
