@@ -24,10 +24,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near copies (five-word shingles, Jaccard 0.8 or more)."""
-    groups = similar_groups(docs, Similarity(width=5, percent=80))
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies (five-word shingles, Jaccard 0.8 or more): one of smallest id.
+
+    Rows are told apart by a key of their own, as ids can repeat or be null; null counts as largest.
+    """
+    path = run_folder(spark, "keyed-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = similar_groups(rows, Similarity(width=5, percent=80), id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    path = run_folder(spark, "near-copies")
+    groups.join(rows.select("__row", "doc_id"), "__row").write.parquet(path)
+    members = spark.read.parquet(path)
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first")).select("first.__row")
+    copies = members.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

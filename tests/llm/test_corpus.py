@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each
 from odometer.llm import additive_model
 from odometer.llm.components import components
 from odometer.llm.decontamination import find_items
@@ -41,6 +42,13 @@ def test_groups_of_empty_and_repeated_rows(spark):
     assert sorted(map(tuple, got), key=repr) == [(1, 1, 1), (1, 1, 1), (None, 0, None)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (sentence(s, 60, 5000) for s in (1, 2, 3))
+    rows = [(1, a, "en", ""), (1, a, "en", ""), (4, a, "en", ""), (None, b, "en", ""), (None, b, "en", ""), (1, c, "en", ""), (None, None, "en", ""), (None, None, "en", "")]
+    got = one_of_each(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([rows[0], rows[3], rows[5], rows[6], rows[7]], key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
