@@ -51,6 +51,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), UPPER, LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def judged_text(url: Column, host: Column) -> Column:
+    """What the character models read: the whole URL, its scheme and host with A-Z in lower case; empty for null."""
+    at = F.instr(url, "://")
+    end = F.when(at > 0, at + 2 + F.length(host)).otherwise(0)
+    return F.coalesce(F.concat(F.translate(F.substring(url, F.lit(1), end), UPPER, LOWER), F.substring(url, end + 1, F.length(url))), F.lit(""))
+
+
 def matched(rules: list[Rule], host: Column, path: Column) -> Column:
     """The longest rule that fits, as a struct of rule and verdict; null if none does."""
     ordered = sorted(rules, key=lambda r: (-len(r.text), r.text))
@@ -115,13 +122,14 @@ def judge_urls(df: DataFrame, rules: list[Rule], id_column: str = "page_id", url
     """One row per input row: the id, host, path, rule, verdict and score.
 
     URLs that a rule decides train the model and keep the rule's verdict; their score is
-    null. The others are allowed if their score is 0 or more. Null and URLs without
-    ``://`` have empty host and path and are judged as an empty text. Equal URLs get equal
-    verdicts; other input columns are ignored.
+    null. The others are allowed if their score is 0 or more. The score is that of the whole
+    URL, with its query string and fragment. Null and URLs without ``://`` have empty host
+    and path; null is judged as an empty text. Equal URLs get equal verdicts; other input
+    columns are ignored.
     """
     host, path = host_and_path(F.col("__url"))
-    rows = df.select(F.col(id_column), F.col(url_column).alias("__url")).select(id_column, host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("__match", matched(rules, F.col("host"), F.col("path"))).withColumn("__text", F.concat("host", "path"))
+    rows = df.select(F.col(id_column), F.col(url_column).alias("__url")).select(id_column, host.alias("host"), path.alias("path"), judged_text(F.col("__url"), host).alias("__text"))
+    rows = rows.withColumn("__match", matched(rules, F.col("host"), F.col("path")))
     scores = score_urls(rows.select(F.col("__text").alias("url"), F.col("__match.verdict").alias("label")))
     open_scores = scores.where(F.col("label").isNull()).select(F.col("url").alias("__text"), "score")
     joined = rows.join(open_scores, "__text", "left")

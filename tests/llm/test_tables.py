@@ -55,6 +55,13 @@ def test_learned_verdicts_follow_similar_urls(spark):
     assert {r.page_id: r.verdict for r in got.where("page_id >= 100").collect()} == {100: "allow", 101: "block"}
 
 
+def test_learned_verdicts_read_the_whole_url(spark):
+    known = [(i, f"http://site{i // 2}.{'org/fr/?ref=home' if i % 2 else 'net/?buy=pills'}") for i in range(60)]
+    open_urls = ["http://a.info/?ref=home", "http://a.info/?buy=pills", "a.info/?ref=home", "a.info/?buy=pills"]
+    got = judge_urls(spark.createDataFrame([*known, *((100 + i, u) for i, u in enumerate(open_urls))], "page_id long, url string"), WEB_RULES)
+    assert {r.page_id: r.verdict for r in got.where("page_id >= 100").collect()} == {100: "allow", 101: "block", 102: "allow", 103: "block"}
+
+
 def test_neighbours_recall_and_ties(spark):
     draw = np.random.default_rng(6)
     vectors = draw.standard_normal((3000, 32))
