@@ -17,10 +17,11 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 
-# Byte -> lower-case byte; white space -> 0.
+# Byte -> byte with A-Z in lower case, and whether a byte belongs to a word.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_FOLD[[9, 10, 11, 12, 13, 32]] = 0
+_INSIDE = np.ones(256, bool)
+_INSIDE[[9, 10, 11, 12, 13, 32]] = False
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +61,9 @@ class Words:
     bounds: np.ndarray
 
 
-def words(column: pa.Array) -> Words:
-    """64-bit hashes of every word of every text."""
-    data, offsets = utf8(column)
-    data = _FOLD[data]
-    inside = data != 0
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the words of text i as bounds[i]:bounds[i+1]."""
+    inside = _INSIDE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -72,11 +71,17 @@ def words(column: pa.Array) -> Words:
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    bounds = np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def words(column: pa.Array, fold: bool = True) -> Words:
+    """64-bit hashes of every word of every text, with A-Z in lower case unless ``fold`` is off."""
+    data, offsets = utf8(column)
+    starts, ends, bounds = word_spans(data, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), bounds)
     cuts = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int64)
-    distinct, number = distinct_runs(data[inside], cuts)
+    distinct, number = distinct_runs((_FOLD[data] if fold else data)[_INSIDE[data]], cuts)
     return Words(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[number], bounds)
 
 
