@@ -298,9 +298,8 @@ def without_repeats(df: DataFrame, least: int = 20, id_column: str = "doc_id", t
     words all at once.
     """
     spark = df.sparkSession
-    last = F.lit((1 << 63) - 1)
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts = texts.select("*", F.coalesce("doc_id", last).alias("id"), F.xxhash64("doc_id", "text").alias("key"))
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     crowded, total = crowded_anchors(texts, least)
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GROUP_PLACES))
     shared = spark.sparkContext.broadcast(crowded)
@@ -316,7 +315,9 @@ def without_repeats(df: DataFrame, least: int = 20, id_column: str = "doc_id", t
                 yield without_words(part, least)
 
     anchors = repeated_anchors(texts, least, crowded, groups)
-    sent = texts.join(anchors.hint("shuffle_hash"), "key", "left").select("id", "key", "text", "anchors").mapInArrow(send, SEGMENTS)
+    # Both joins read the same shuffled texts, so these travel once.
+    order = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id")
+    sent = texts.join(anchors.hint("shuffle_hash"), "key", "left").select(order, "key", "text", "anchors").mapInArrow(send, SEGMENTS)
     repeats = sent.groupBy("group").applyInArrow(lambda table: repeats_of_group(table, least), "key long, start int, n int")
     repeats = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
     return texts.join(repeats.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "repeats").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
