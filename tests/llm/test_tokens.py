@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from odometer.llm.encoding import Encoder
 from odometer.llm.packing import pack_documents
 from odometer.llm.patterns import fill
 from odometer.llm.simple8b import pack, unpack
@@ -31,6 +36,30 @@ def test_simple8b_round_trip(n, most):
     assert (unpack(pack(values)) == values).all()
 
 
+def odd_texts() -> list[str]:
+    """Made-up texts of odd characters, and every Latin letter of two bytes before every mark."""
+    draw = random.Random(3)
+    kinds = [*"abzAZ019 ,.;:!?\n\n  '\"-²½<|>\t\r\x00", "İ", "Σ", "ß", "\u0301", "\u0307", "\xa0", "中", "🎉", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    mixed = ["".join(draw.choice(kinds) for _ in range(draw.randrange(40))) for _ in range(3000)]
+    return [*mixed, "", "KAYSERİ, 2020", *(f"{chr(c)}{mark}x" for c in range(0xC0, 0x250) for mark in ".,;:!? \n")]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "other rule"])
+def test_encoder_gives_the_library_ids(name, scratch):
+    path = os.path.join(FILES, name)
+    if name == "other rule":
+        path = f"{scratch}/words.json"
+        library = Tokenizer(WordLevel({"?": 0, "ab.": 1, ".": 2, "x": 3}, unk_token="?"))
+        library.pre_tokenizer = WhitespaceSplit()
+        library.save(path)
+    library, encoder = Tokenizer.from_file(path), Encoder(path, kept=3000)
+    texts = [*odd_texts(), "ab. x ab."]
+    for i in range(0, len(texts), 700):
+        part = texts[i : i + 700]
+        ids, bounds = encoder.encode(pa.array(part))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [x.ids for x in library.encode_batch(part, add_special_tokens=False)]
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(FILES, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
