@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from odometer.llm.elias_fano import EliasFano, Trie
 from odometer.llm.jaccard_join import Similarity, similar_groups
 from odometer.llm.language_model import PRIOR, WEIGHT, score_texts
 from odometer.llm.quality import fit_quality, with_quality
+from odometer.workspace import shared_root
 from tests.llm.brute import DOCUMENTS, documents, sentence, shingles, words
 
 
@@ -68,6 +70,15 @@ def test_items_are_found_inside_long_documents(spark):
     assert find_items(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_a_phrase_in_common_makes_no_pairs(spark):
+    phrase = "all of these share one phrase"
+    items = spark.createDataFrame([(i, f"{sentence(i, 15, 9000)} {phrase} {sentence(i + 500, 15, 9000)}") for i in range(200)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{sentence(i + 1000, 90, 9000)} {phrase} {sentence(i + 2000, 90, 9000)}", "", "") for i in range(300)], DOCUMENTS)
+    assert find_items(docs, items).count() == 0
+    written = max(Path(shared_root(spark).removeprefix("file:")).glob("odometer/benchmark-windows-*"), key=lambda p: p.stat().st_mtime)
+    assert spark.read.parquet(str(written)).isEmpty()
+
+
 def test_likelihood_equals_the_formula(spark):
     rows = documents()
     held = lambda i: i is not None and i % 5 == 2
