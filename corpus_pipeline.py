@@ -42,8 +42,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item (80 % or more of its five-word shingles)."""
-    found = find_items(docs, spark.read.parquet(table_path(folder, "benchmark"))).select("text_hash").distinct()
-    return docs.withColumn("text_hash", F.xxhash64("text")).join(found, "text_hash", "left_anti").select(docs.columns)
+    found = find_items(docs, spark.read.parquet(table_path(folder, "benchmark"))).select(F.col("text_hash").alias("__text")).distinct()
+    return docs.withColumn("__text", F.xxhash64("text")).join(found, "__text", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
