@@ -65,21 +65,23 @@ def clean(df: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
     return drop_nulls(drop_duplicates(kept))
 
 
-def cleaning_report(df: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
-    """Raw, distinct and complete row counts, judged on ``columns``, in one scan.
+def counted_rows(df: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
+    """Each distinct row of ``columns`` with ``copies``, the number of rows equal to it.
 
-    One grouping by every content column gives each distinct row with its
-    number of copies; a global aggregate over those groups yields the three
-    counts. Null groups with null and NaN with NaN, as deduplication does.
+    Null groups with null and NaN with NaN, as deduplication does.
     """
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    complete = all_present(groups, columns)
-    return groups.agg(
-        F.sum("_copies").cast("bigint").alias("raw_rows"),
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def report_of(counted: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
+    """raw_rows, distinct_rows and complete_rows from the rows of ``counted_rows``."""
+    return counted.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(complete).alias("complete_rows"),
-    ).select(
-        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.col("distinct_rows").cast("bigint"),
-        F.col("complete_rows").cast("bigint"),
+        F.count_if(all_present(counted, columns)).alias("complete_rows"),
     )
+
+
+def cleaning_report(df: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
+    """Raw, distinct and complete row counts, judged on ``columns``, in one scan."""
+    return report_of(counted_rows(df, columns), columns)

@@ -2,40 +2,31 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT, LABEL, PREDICTION, REQUEST_KEY, REQUEST_TIME
 from odometer.operators import model as mdl
 from odometer.operators.cleaning import select_columns as select_cols
-from odometer.operators.upsert import read_existing
 from odometer.plans.prepare import Prepared, prepare
+from odometer.sources.outputs import latest_output, record_output
 from odometer.sources.tables import read_table
-from odometer.workspace import shared_root
-
-
-SAVED = "folder string, model_path string, saved_at double"
 
 
-def saved_models(spark: SparkSession) -> str:
-    """The table that names every completely saved pipeline, its data folder and the time."""
-    return f"{shared_root(spark)}/odometer/saved-models"
+# The saved pipeline's name in the record of outputs.
+MODEL = "model"
 
 
 def saved_run(spark: SparkSession, folder: str, job: str) -> Prepared:
     """Clean, split, fit and save the pipeline, and record the saved directory (the run's model_path)."""
     run = prepare(spark, folder, job, save=True)
-    spark.createDataFrame([(folder, run.model_path, time.time())], SAVED).write.mode("append").parquet(saved_models(spark))
+    record_output(spark, MODEL, folder, run.model_path)
     return run
 
 
 def saved_model(spark: SparkSession, folder: str) -> str:
     """The directory of the pipeline last saved for this data folder; one is fitted only if there is none."""
-    known = read_existing(spark, saved_models(spark))
-    last = known.filter(F.col("folder") == folder).agg(F.max_by("model_path", "saved_at")).first()[0] if known is not None else None
-    return last or saved_run(spark, folder, "saved_model").model_path
+    return latest_output(spark, MODEL, folder) or saved_run(spark, folder, "saved_model").model_path
 
 
 def reload_and_compare(run: Prepared) -> DataFrame:

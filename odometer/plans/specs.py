@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odometer.columns import CONTENT, FEATURES, LABEL
+from odometer.columns import CATEGORY, CONTENT, FEATURES, LABEL
 from odometer.functions.values import all_present, utc_date
 from odometer.operators import cleaning, profiling
 from odometer.plans.prepare import raw_specs, write_cleaned
 from odometer.operators.upsert import insert_new_rows
 from odometer.sources import tables
+from odometer.sources.outputs import latest_output, record_output
 from odometer.workspace import run_folder
 
 # Loads at or after this instant (2026-04-01 00:00:00 UTC) are merged into the table built from earlier loads.
@@ -25,6 +27,9 @@ MERGE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 NUMERIC = [LABEL, *FEATURES]
 
+# The cleaned table's name in the record of outputs.
+CLEANED_TABLE = "cleaned spec_records"
+
 
 def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned rows of spec_records, as a lazy plan (not written)."""
@@ -32,15 +37,32 @@ def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_spec_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job: write the cleaned table as Parquet and return the written rows."""
-    return clean_with_profile(spark, folder, run_folder(spark, "clean_spec_records"))
+    """The cleaning job: write the cleaned table as Parquet, record it as the newest, and return the written rows."""
+    run = run_folder(spark, "clean_spec_records")
+    cleaned = clean_with_profile(raw_specs(spark, folder), run)
+    record_output(spark, CLEANED_TABLE, folder, f"{run}/cleaned")
+    return cleaned
+
+
+def latest_cleaned_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The cleaned table that the cleaning job last wrote for a data folder; None before its first run."""
+    path = latest_output(spark, CLEANED_TABLE, folder)
+    return spark.read.parquet(path) if path else None
 
 
-def clean_with_profile(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    """Write ``cleaned``, and the raw rows' ``origin_counts`` and ``cleaning_report``, under ``run``; return cleaned."""
-    group_count(spark, folder).write.parquet(f"{run}/origin_counts")
-    cleaning_report(spark, folder).write.parquet(f"{run}/cleaning_report")
-    return write_cleaned(spark, folder, run)
+def clean_with_profile(raw: DataFrame, run: str) -> DataFrame:
+    """Write ``cleaned``, and the raw rows' ``origin_counts`` and ``cleaning_report``, under ``run``; return cleaned.
+
+    The raw rows are read and shuffled once: all three come from the distinct rows and
+    their copies, which stay on the executors' disks until they are written.
+    """
+    counted = cleaning.counted_rows(raw, CONTENT).persist(StorageLevel.DISK_ONLY)
+    try:
+        counted.groupBy(CATEGORY).agg(F.sum("copies").alias("count")).write.parquet(f"{run}/origin_counts")
+        cleaning.report_of(counted, CONTENT).write.parquet(f"{run}/cleaning_report")
+        return tables.write_and_reread(cleaning.drop_nulls(counted.select(*CONTENT)), f"{run}/cleaned")
+    finally:
+        counted.unpersist()
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,12 @@ def test_scores_and_report_follow_the_fit(spark, split):
     report = training.evaluation_report(spark, SMALL).first()
     assert report.n_rows == len(error) == len(test)
     assert report.mse == pytest.approx((error**2).mean(), abs=0.0051) and report.mae == pytest.approx(abs(error).mean(), abs=0.0051)
+    spread = split[~split.is_train].MPG.var(ddof=0)
+    fit = {r.term: r.coefficient for r in training.ridge_fit(spark, SMALL).collect()}
+    assert report.r2 == round(1 - (error**2).mean() / spread, 2) and report.intercept == round(fit["intercept"], 2)
+    for job, name, value in [(training.eval_mse, "mse", (error**2).mean()), (training.eval_mae, "mae", abs(error).mean()), (training.eval_r2, "r2", 1 - (error**2).mean() / spread)]:
+        found = job(spark, SMALL)
+        assert found.columns == ["n_rows", name] and tuple(found.first()) == pytest.approx((len(error), value), rel=1e-9)
     chosen = persistence.select_columns(spark, SMALL)
     assert chosen.columns == ["MPG", "prediction"]
     assert sorted(r.prediction - r.MPG for r in chosen.collect()) == pytest.approx(sorted(error))
@@ -59,20 +65,45 @@ def test_a_saved_model_is_loaded_and_not_fitted_again(spark):
     assert persistence.saved_model(spark, SMALL) == path and files() == before and len(before) > 5
 
 
+def test_saved_scores_follow_the_fit(spark, scratch):
+    # A made-up table of requests with gaps, an unseen Origin, a later version and a copy.
+    table = requests.requests_table(spark, SMALL)
+    gaps = table.limit(60).withColumn("Weight", F.when(F.col("request_id") % 3 == 0, None).otherwise(F.col("Weight"))).withColumn("Accelerate", F.when(F.col("request_id") % 5 == 0, float("nan")).otherwise(F.col("Accelerate")))
+    later = table.limit(5).withColumn("requested_at", F.col("requested_at") + F.expr("INTERVAL 1 DAY")).withColumn("Origin", F.lit("Nowhere"))
+    rows = gaps.union(later).union(later)
+    fit = {r.term: r.coefficient for r in training.ridge_fit(spark, SMALL).collect()}
+    want = rows.toPandas().drop_duplicates(["request_id", "requested_at"]).set_index(["request_id", "requested_at"])
+    want = want[FEATURES].astype(float) @ [fit[c] for c in FEATURES] + fit["intercept"]
+    got = persistence.score_saved(spark, persistence.saved_model(spark, SMALL), rows).toPandas().set_index(["request_id", "requested_at"]).prediction
+    assert len(got) == len(want) and 0 < want.isna().sum() < len(want)
+    assert np.allclose(got.sort_index(), want.sort_index(), equal_nan=True)
+
+
 def test_cleaning_jobs_write_their_counts_and_quarantine(spark, scratch):
     same = lambda name, df: sorted(map(tuple, spark.read.parquet(f"{scratch}/{name}").collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
-    specs.clean_with_profile(spark, SMALL, f"{scratch}/a")
+    specs.clean_with_profile(prep.raw_specs(spark, SMALL), f"{scratch}/a")
     assert same("a/origin_counts", specs.group_count(spark, SMALL)) and same("a/cleaning_report", specs.cleaning_report(spark, SMALL))
-    uploads.clean_with_quarantine(spark, SMALL, f"{scratch}/b")
+    uploads.clean_with_quarantine(uploads.upload_lines(spark, SMALL), f"{scratch}/b")
     assert same("b/malformed_lines", uploads.csv_malformed_lines(spark, SMALL)) and same("b/cleaning_report", uploads.csv_cleaning_report(spark, SMALL))
 
 
 def test_written_table_is_described(spark, split):
     rows = specs.parquet_scan(spark, SMALL).collect()
     assert [r.column_name for r in sorted(rows, key=lambda r: r.position)] == CONTENT
+    assert [r.data_type for r in sorted(rows, key=lambda r: r.position)] == ["double", "int", "double", "int", "int", "double", "int", "string", "string"]
     assert {r[-1] for r in rows} == {len(split)}
 
 
+def test_the_newest_cleaned_table_is_found(spark, scratch):
+    rows = prep.raw_specs(spark, SMALL)
+    rows.limit(40).write.parquet(f"{scratch}/spec_records.parquet")
+    assert specs.latest_cleaned_table(spark, scratch) is None
+    specs.clean_spec_records(spark, scratch)
+    rows.write.mode("append").parquet(f"{scratch}/spec_records.parquet")
+    count = specs.clean_spec_records(spark, scratch).count()
+    assert specs.latest_cleaned_table(spark, scratch).count() == count > 40
+
+
 def test_unseen_origins_read_three_request_columns(spark):
     schemas = [x for x in plan_of(requests.unseen_origin_requests(spark, SMALL)).splitlines() if x.startswith("ReadSchema:") and "request_id" in x]
     assert schemas and all(x.count(":") == 4 for x in schemas)
