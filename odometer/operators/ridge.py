@@ -87,6 +87,49 @@ def solve_ridge(
     return [float(v) for v in beta], intercept
 
 
+def merged_moments(parts: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The moments of several disjoint sets of rows together."""
+    n = sum(part[0] for part in parts)
+    mean = sum(part[0] * part[1] for part in parts) / n
+    return n, mean, sum(k * (cov + np.outer(m - mean, m - mean)) for k, m, cov in parts) / n
+
+
+def squared_error(mean: np.ndarray, cov: np.ndarray, label: int, features: Sequence[int], beta: Sequence[float], intercept: float) -> float:
+    """The mean squared error of a linear model over the rows that the moments describe."""
+    weights = np.zeros(len(mean))
+    weights[label] = 1.0
+    weights[list(features)] -= beta
+    return float(weights @ cov @ weights + (weights @ mean - intercept) ** 2)
+
+
+def lasso_path(cov: np.ndarray, label: int, features: Sequence[int], shares: Sequence[float], tolerance: float = 1e-10) -> tuple[float, list[np.ndarray]]:
+    """Fits with an L1 penalty instead, by coordinate descent on the moments.
+
+    Returns the least penalty at which every coefficient is 0, and for each share of it
+    (descending) the coefficients per raw unit. A constant feature gets 0.
+    """
+    features = np.array(features)
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    live = [j for j, f in enumerate(features) if sd[f] > 0 and sd[label] > 0]
+    idx = features[live]
+    corr = (cov[np.ix_(idx, idx)] / np.outer(sd[idx], sd[idx])).tolist()
+    target = (cov[idx, label] / (sd[idx] * sd[label])).tolist()
+    most = max(map(abs, target), default=0.0)
+    b, path = [0.0] * len(live), []
+    for share in shares:
+        change = np.inf
+        while change > tolerance:
+            change = 0.0
+            for j, row in enumerate(corr):
+                left = target[j] - sum(r * v for r, v in zip(row, b)) + b[j]
+                new = max(abs(left) - share * most, 0.0) * (1 if left > 0 else -1)
+                change, b[j] = max(change, abs(new - b[j])), new
+        beta = np.zeros(len(features))
+        beta[live] = np.array(b) * sd[label] / sd[idx]
+        path.append(beta)
+    return float(most * sd[label]), path
+
+
 def fit_from_moments(df: DataFrame, label: str, features: Sequence[str], reg_param: float) -> tuple[int, list[float], float]:
     """One ridge fit over all rows of ``df``: (n, beta, intercept). One aggregation pass."""
     columns = [label, *features]

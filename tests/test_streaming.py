@@ -7,11 +7,12 @@ import os
 import time
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning
-from odometer.plans import prepare as prep
+from odometer.plans import prepare as prep, requests, specs, streams
 from odometer.plans.requests import predictions_of, upsert_predictions
 from odometer.streaming.cleaning import cleaning_report_history, read_cleaning_report, run_clean_ingest, run_cleaning_report
 from odometer.streaming.common import StreamSource
@@ -147,3 +148,19 @@ def test_streaming_scores_equal_the_batch_upsert(spark, scratch):
     assert sorted(got) == [1, 3, 4]
     assert got[1][0] == T0 + timedelta(hours=5)
     assert spark.read.parquet(f"{scratch}/q1").select("request_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    "streamed,batch",
+    [
+        (streams.streaming_clean_ingest, specs.clean_spec_records),
+        (streams.streaming_cleaning_report, specs.cleaning_report),
+        (streams.streaming_origin_daily_counts, specs.streaming_origin_daily_counts_batch),
+        (streams.streaming_score_requests, requests.score_requests_upsert),
+        (streams.streaming_score_quarantine, requests.incomplete_versions),
+    ],
+    ids=["clean_ingest", "cleaning_report", "origin_daily_counts", "score_requests", "score_quarantine"],
+)
+def test_streamed_tables_equal_the_batch_jobs(spark, streamed, batch):
+    columns = batch(spark, SMALL).columns
+    assert rows_set(streamed(spark, SMALL), columns) == rows_set(batch(spark, SMALL), columns)
