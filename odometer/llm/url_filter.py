@@ -21,6 +21,8 @@ ORDER = 5
 #: Equally likely characters below the lowest order.
 ALPHABET = 256
 START, END = "\x02", "\x03"
+#: Kinds of windows that are sent to every task; more are joined by a shuffle.
+SENT_WINDOWS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -66,9 +68,14 @@ def matched(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def windows(urls: DataFrame) -> DataFrame:
-    """A row per character of each url, and one for its end: the character behind the ORDER - 1 before it."""
-    padded = F.concat(F.lit(START * (ORDER - 1)), "url", F.lit(END))
-    return urls.select("*", F.explode(F.transform(F.sequence(F.lit(1), F.length("url") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("window"))
+    """A row per character of each url, and one for its end: the ``window`` of it and the ORDER - 1 before it.
+
+    Rows carry the url's ``key`` and ``label``, never the url.
+    """
+    padded = F.split(F.concat(F.lit(START * (ORDER - 1)), "url", F.lit(END)), "")
+    ended = urls.select("key", "label", F.length("url").alias("length"), padded.alias("letters"))
+    window = F.transform(F.sequence(F.lit(0), F.col("length")), lambda i: F.concat(*[F.get("letters", i + j) for j in range(ORDER)]))
+    return ended.select("key", "label", F.explode(window).alias("window"))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
@@ -100,22 +107,25 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 def score_urls(urls: DataFrame) -> DataFrame:
     """Score each distinct ``url``; ``label`` is allow or block for the URLs to learn from and null for others.
 
-    Returns url, label and score: the log-likelihood difference per character, minus the
-    midpoint of the two classes' mean, so that 0 separates them. If a class has no URLs,
-    every score is 0.
+    Returns key (the url's xxhash64), label and score: the log-likelihood difference per
+    character, minus the midpoint of the two classes' mean, so that 0 separates them. If a
+    class has no URLs, every score is 0.
     """
     spark = urls.sparkSession
-    dealt = windows(urls.select("url", "label").groupBy("url").agg(F.min("label").alias("label")))
+
+    def written(df: DataFrame, name: str, schema: str) -> DataFrame:
+        path = run_folder(spark, name)
+        df.write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
+    dealt = windows(urls.groupBy("url").agg(F.min("label").alias("label")).withColumn("key", F.xxhash64("url")))
     counts = dealt.groupBy("window").agg(F.count_if(F.col("label") == "allow").alias("accepted"), F.count_if(F.col("label") == "block").alias("rejected"))
-    path = run_folder(spark, "url-windows")
-    counts.write.parquet(path)
-    ratios = log_ratios(spark.read.schema("window string, accepted long, rejected long").parquet(path))
-    raw = dealt.join(ratios, "window").groupBy("url").agg(F.first("label").alias("label"), F.avg("ratio").alias("raw"))
-    path = run_folder(spark, "url-scores")
-    raw.write.parquet(path)
-    raw = spark.read.schema("url string, label string, raw double").parquet(path)
+    ratios = written(log_ratios(written(counts, "url-windows", "window string, accepted long, rejected long")), "url-ratios", "window string, ratio double")
+    # Windows that most URLs share stay with their URLs, unless there are too many kinds to send to every task.
+    joined = dealt.join(F.broadcast(ratios) if ratios.count() <= SENT_WINDOWS else ratios, "window")
+    raw = written(joined.groupBy("key").agg(F.first("label").alias("label"), F.avg("ratio").alias("raw")), "url-scores", "key long, label string, raw double")
     middle = raw.agg(((F.avg(F.when(F.col("label") == "allow", F.col("raw"))) + F.avg(F.when(F.col("label") == "block", F.col("raw")))) / 2)).first()[0]
-    return raw.select("url", "label", (F.lit(0.0) if middle is None else F.col("raw") - middle).alias("score"))
+    return raw.select("key", "label", (F.lit(0.0) if middle is None else F.col("raw") - middle).alias("score"))
 
 
 def judge_urls(df: DataFrame, rules: list[Rule], id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -131,8 +141,8 @@ def judge_urls(df: DataFrame, rules: list[Rule], id_column: str = "page_id", url
     rows = df.select(F.col(id_column), F.col(url_column).alias("__url")).select(id_column, host.alias("host"), path.alias("path"), judged_text(F.col("__url"), host).alias("__text"))
     rows = rows.withColumn("__match", matched(rules, F.col("host"), F.col("path")))
     scores = score_urls(rows.select(F.col("__text").alias("url"), F.col("__match.verdict").alias("label")))
-    open_scores = scores.where(F.col("label").isNull()).select(F.col("url").alias("__text"), "score")
-    joined = rows.join(open_scores, "__text", "left")
+    open_scores = scores.where(F.col("label").isNull()).select(F.col("key").alias("__key"), "score")
+    joined = rows.withColumn("__key", F.xxhash64("__text")).drop("__text").join(open_scores, "__key", "left")
     learned = F.when(F.col("score") >= 0, "allow").otherwise("block")
     return joined.select(id_column, "host", "path", F.col("__match.rule").alias("rule"), F.coalesce("__match.verdict", learned).alias("verdict"), "score")
 

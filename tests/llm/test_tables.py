@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from odometer.llm.neighbours import nearest
 from odometer.llm.sharding import shard
-from odometer.llm.url_filter import WEB_RULES, judge_urls
+from odometer.llm.url_filter import WEB_RULES, judge_urls, score_urls
 
 
 def test_shards_keep_the_limit_and_split_a_hot_key(spark):
@@ -62,6 +63,39 @@ def test_learned_verdicts_read_the_whole_url(spark):
     assert {r.page_id: r.verdict for r in got.where("page_id >= 100").collect()} == {100: "allow", 101: "block", 102: "allow", 103: "block"}
 
 
+def plain_scores(urls: dict[str, str | None]) -> dict[str, float]:
+    """The character models worked out letter by letter."""
+    windows = {u: [("\x02" * 4 + u + "\x03")[i : i + 5] for i in range(len(u) + 1)] for u in urls}
+    seen = {side: Counter(w[5 - n :] for u, label in urls.items() if label == side for w in windows[u] for n in range(1, 6)) for side in ("allow", "block")}
+    after: dict = {side: {} for side in seen}
+    for side, grams in seen.items():
+        for gram, n in grams.items():
+            after[side].setdefault(gram[:-1], []).append(n)
+
+    def chance(side: str, window: str) -> float:
+        p = 1 / 256
+        for n in range(1, 6):
+            follows = after[side].get(window[5 - n : -1], [])
+            if len(window[5 - n : -1]) == n - 1 and follows:
+                p = (seen[side][window[5 - n :]] + len(follows) * p) / (sum(follows) + len(follows))
+        return p
+
+    raw = {u: np.mean([np.log(chance("allow", w) / chance("block", w)) for w in own]) for u, own in windows.items()}
+    middle = sum(np.mean([raw[u] for u, label in urls.items() if label == side]) for side in seen) / 2
+    return {u: r - middle for u, r in raw.items()}
+
+
+def test_url_scores_equal_the_plain_model(spark):
+    long = "http://a.info/" + "data:" * 20_000
+    urls = {f"http://{'gut' if i % 2 else 'böse'}{i}.test/{'x' * (i % 5)}": ("allow" if i % 2 else "block") for i in range(40)}
+    urls |= {"http://gut77.test/": None, "": None, "é🎉": None, "http://böse/": None, long: None}
+    rows = [(u, label) for u, label in urls.items()]
+    got = {r.key: r.score for r in score_urls(spark.createDataFrame([*rows, rows[0]], "url string, label string").repartition(3)).collect()}
+    keys = {r.url: r.key for r in spark.createDataFrame([(u,) for u in urls], "url string").select("url", F.xxhash64("url").alias("key")).collect()}
+    want = plain_scores(urls)
+    assert len(got) == len(urls) and all(abs(got[keys[u]] - want[u]) < 1e-9 for u in urls)
+
+
 def test_neighbours_recall_and_ties(spark):
     draw = np.random.default_rng(6)
     vectors = draw.standard_normal((3000, 32))
