@@ -4,8 +4,8 @@ Shingles have one global order, from rare to frequent (see shingle_order).
 
 1. Documents with equal sets are one node. Each node lists its rarest shingles, as many
    as it can lack in a partner and one more: similar sets share one of these. Shingles
-   held by no other document are counted but not listed, so a text without close
-   relatives lists nothing.
+   held by no other node are counted but not listed, so a text without close relatives
+   lists nothing.
 2. Within each list entry's bucket, nodes are paired with the bucket's most ordinary node.
    Pairs that pass bounds on size, single shingles and parities are compared exactly: the order
    is cut into fragments, overlaps are counted per fragment and summed per pair.
@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odometer.llm.components import components
+from odometer.llm.exchange import shared_hashes
 from odometer.llm.hash_filters import hash_filter, maybe_in
-from odometer.llm.shingle_order import SINGLE, TABLE_BITS, frequency_table
+from odometer.llm.shingle_order import LATE, first_shingles, is_late, listed
 from odometer.llm.texts import Words, byte_slices, distinct, mixed, shingles, words
 from odometer.workspace import run_folder, table_path
 
@@ -36,7 +37,10 @@ FRAGMENTS = 8
 FILTER_BITS = 26
 #: 64-bit parts of a set's parities.
 PARITIES = 8
-SETS = "doc_id long, text_hash long, node long, n_shingles long, single long, listed array<long>, parities array<long>"
+#: Buckets whose centres are sent to every task, the fullest first.
+FULL_BUCKETS = 10_000
+SETS = "doc_id long, text_hash long, node long, n_shingles long, n_early long, parities array<long>"
+NODES = "node long, n_shingles long, single long, listed array<long>, parities array<long>"
 
 
 @dataclass(frozen=True)
@@ -66,30 +70,42 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 
 def document_sets(texts: DataFrame, how: Similarity, path: str) -> DataFrame:
-    """Write a row per document: its set's hash and size, single shingles, and the rarest shared ones."""
-    table = texts.sparkSession.sparkContext.broadcast(frequency_table(texts, how.width))
+    """Write a row per document: its set's hash, size, shingles in the counted quarter, and parities."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch):
                 found = distinct(shingles(words(part.column("text")), how.width))
-                sizes, level = np.diff(found.bounds), table.value[found.hashes >> np.uint64(64 - TABLE_BITS)]
-                room = sizes - (-(-sizes * how.percent // 100)) + 1
-                single = np.diff(np.concatenate(([0], np.cumsum(level == SINGLE)))[found.bounds])
-                listed: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sizes)
-                odd = listed.copy()
-                for i in np.flatnonzero((single < room) & (sizes > 0)):
-                    own = slice(found.bounds[i], found.bounds[i + 1])
-                    shared = np.flatnonzero(level[own] != SINGLE)
-                    rarest = shared[np.lexsort((found.hashes[own][shared], level[own][shared]))[: room[i] - single[i]]]
-                    listed[i] = found.hashes[own][rarest].view(np.int64)
-                    odd[i] = parities(found.hashes[own])
-                yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(set_hashes(found).view(np.int64)), pa.array(sizes), pa.array(single), *(pa.array(x, pa.list_(pa.int64())) for x in (listed, odd))], ["doc_id", "text_hash", "node", "n_shingles", "single", "listed", "parities"])
+                early = np.diff(np.concatenate(([0], np.cumsum(found.hashes & np.uint64(LATE) == 0)))[found.bounds])
+                odd = [parities(found.hashes[a:b]) for a, b in zip(found.bounds, found.bounds[1:])]
+                yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(set_hashes(found).view(np.int64)), pa.array(np.diff(found.bounds)), pa.array(early), pa.array(odd, pa.list_(pa.int64()))], ["doc_id", "text_hash", "node", "n_shingles", "n_early", "parities"])
 
     texts.mapInArrow(read, SETS).write.parquet(path)
     return texts.sparkSession.read.schema(SETS).parquet(path)
 
 
+def listing_nodes(texts: DataFrame, sets: DataFrame, how: Similarity, path: str) -> DataFrame:
+    """Write the nodes that list shingles: their size, shingles of no other node, and the rarest shared ones."""
+
+    def sent(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        found = distinct(shingles(words(part.column("text")), how.width))
+        nodes = set_hashes(found).view(np.int64)
+        hashes, owner = first_shingles(found, how.percent)
+        once = np.zeros(len(nodes), bool)
+        once[np.unique(nodes, return_index=True)[1]] = True  # copies within a slice send once
+        return hashes[once[owner]], nodes[owner[once[owner]]]
+
+    spark = texts.sparkSession
+    size = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = shared_hashes(texts.select("text"), sent, 4 * size, once_per_key=True).withColumnRenamed("key", "node")
+    shared = shared.groupBy("node").agg(F.collect_list(F.struct("hash", "n")).alias("shared"))
+    about = sets.groupBy("node").agg(*(F.first(x).alias(x) for x in ("n_shingles", "n_early", "parities")))
+    single = F.col("n_early") - F.size(F.filter("shared", lambda s: ~is_late(s["hash"])))
+    nodes = about.join(shared, "node").select("node", "n_shingles", single.alias("single"), listed(F.col("shared"), F.col("n_shingles"), F.col("n_early"), how.percent).alias("listed"), "parities")
+    nodes.where(F.size("listed") > 0).write.parquet(path)
+    return spark.read.schema(NODES).parquet(path)
+
+
 def could_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets can overlap enough, by their sizes, single shingles and parities."""
     of = lambda x, name: F.col(f"{x}.{name}")
@@ -149,12 +165,17 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     sets = document_sets(texts, how, run_folder(spark, "jaccard-sets"))
 
     about = ["node", "n_shingles", "single", *(f"parity{i}" for i in range(PARITIES))]
-    nodes = sets.where(F.size("listed") > 0).groupBy("node").agg(*(F.first(x).alias(x) for x in ("n_shingles", "single", "listed", "parities")))
+    nodes = listing_nodes(texts, sets, how, run_folder(spark, "jaccard-nodes"))
     members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(PARITIES))).select(F.explode("listed").alias("gram"), *about)
     centre = F.min(F.struct(F.col("single") / F.col("n_shingles"), *about)).alias("hub")
-    hubs = members.groupBy("gram").agg(centre, F.count("*").alias("n")).where("n > 1").select("gram", "hub")
+    hubs = members.groupBy("gram").agg(centre, F.count("*").alias("n")).where("n > 1")
+    path = run_folder(spark, "jaccard-hubs")
+    hubs.write.parquet(path)
+    hubs = spark.read.parquet(path)
+    full = F.broadcast(spark.read.parquet(path).orderBy(F.desc("n"), "gram").limit(FULL_BUCKETS).drop("n"))
     path = run_folder(spark, "jaccard-buckets")
-    members.join(hubs, "gram").write.parquet(path)
+    others = members.join(full.select("gram"), "gram", "left_anti").join(hubs.drop("n"), "gram")
+    members.join(full, "gram").union(others).write.parquet(path)
     buckets = spark.read.parquet(path)
 
     both = F.col("x.n_shingles") + F.col("y.n_shingles")

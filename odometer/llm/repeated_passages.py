@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odometer.llm.exchange import dealt, packed, shared_hashes, unpacked
 from odometer.llm.texts import Words, byte_slices, mixed, utf8, word_spans, words
 from odometer.workspace import run_folder, table_path
 
@@ -127,42 +128,16 @@ def crowded_anchors(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
     return np.sort(np.array(anchors, np.int64).view(np.uint64)), next((r.n for r in counted if r.anchor is None), 0)
 
 
-def packed(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """numbers[cuts[i]:cuts[i+1]] as binary values."""
-    numbers = np.ascontiguousarray(numbers)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)])
-
-
-def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def repeated_anchors(texts: DataFrame, least: int, crowded: np.ndarray, groups: int) -> DataFrame:
     """For each text (``key``) its anchors that are found again anywhere; crowded ones, known to be, are left out."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch):
-                anchor, text = anchor_places(words(part.column("text"), fold=False), least)
-                asked = ~np.isin(anchor, crowded)
-                anchor, text = anchor[asked], text[asked]
-                place = mixed(anchor) % np.uint64(groups)
-                order = np.argsort(place, kind="stable")
-                group, start = np.unique(place[order], return_index=True)
-                cuts = np.append(start, len(order))
-                yield pa.record_batch([pa.array(group.astype(np.int32)), packed(anchor[order], cuts), packed(part.column("key").to_numpy()[text[order]], cuts)], ["group", "anchors", "keys"])
-
-    def find(table: pa.Table) -> pa.Table:
-        anchors, keys = unpacked(table.column("anchors"), np.int64), unpacked(table.column("keys"), np.int64)
-        order = np.lexsort((keys, anchors))
-        anchors, keys = anchors[order], keys[order]
-        same = np.append(False, anchors[1:] == anchors[:-1])
-        again = same | np.append(same[1:], False)
-        again[1:] &= ~same[1:] | (keys[1:] != keys[:-1])  # each text's anchor once
-        return pa.table({"key": keys[again], "anchor": anchors[again]})
-
-    sent = texts.select("key", "text").mapInArrow(send, "group int, anchors binary, keys binary")
-    return sent.groupBy("group").applyInArrow(find, "key long, anchor long").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    def read(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        anchor, text = anchor_places(words(part.column("text"), fold=False), least)
+        asked = ~np.isin(anchor, crowded)
+        return anchor[asked], part.column("key").to_numpy()[text[asked]]
+
+    shared = shared_hashes(texts.select("key", "text"), read, groups, once_per_key=False)
+    return shared.groupBy("key").agg(F.collect_list("hash").alias("anchors"))
 
 
 def known(own: Segments, anchors: pa.Array) -> np.ndarray:
@@ -194,12 +169,9 @@ def sent_segments(part: pa.RecordBatch, least: int, crowded: np.ndarray, groups:
         if not with_words:
             sent = joined(sent)
             place = keys[sent.text].view(np.uint64)
-        place = mixed(place) % np.uint64(groups)
-        order = np.argsort(place, kind="stable")
+        order, group, cuts = dealt(place, groups)
         sent = sent.pick(order)
-        group, start = np.unique(place[order], return_index=True)
-        cuts = np.append(start, len(order))
-        columns = [pa.array(group.astype(np.int32)), packed(ids[sent.text], cuts), packed(keys[sent.text], cuts), packed(sent.start.astype(np.int32), cuts), packed(sent.size.astype(np.int32), cuts)]
+        columns = [group, packed(ids[sent.text], cuts), packed(keys[sent.text], cuts), packed(sent.start.astype(np.int32), cuts), packed(sent.size.astype(np.int32), cuts)]
         if with_words:
             lengths = sent.size + least - 1
             ends = np.cumsum(lengths)

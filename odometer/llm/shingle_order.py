@@ -1,80 +1,54 @@
-"""A global order of shingles from rare to frequent, as a table of fixed size.
+"""A global order of shingles from rare to frequent, and each set's first shingles in it.
 
-The order is exact enough to find pairs by their rarest shingles, and the same for every
-document, which is all that a prefix filter needs to miss no pair. Shingle hashes are cut
-into fragments by their leading bits; each fragment is counted by one task and fills its
-own part of the table.
+Two similar sets always share one of their first shingles in any order that is the same
+for all sets, if each lists as many as it can lack in a partner and one more. In this
+order a quarter of all shingles, chosen by their hash, comes first, from rare to
+frequent; the rest follows by hash. So counting that quarter is enough, and only sets
+that are short of it send others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from odometer.llm.texts import Words
 
-from odometer.llm.texts import byte_slices, distinct, shingles, words
+#: A shingle belongs to the counted quarter if these bits of its hash are 0.
+LATE = 3
 
-#: The table has 2 ** TABLE_BITS cells of one byte; a shingle's cell is its hash's leading bits.
-TABLE_BITS = 25
-#: Cell values: no shingle of the cell is in two documents; nothing known; above, the
-#: logarithm of the number of documents that hold the cell's most frequent shingle.
-SINGLE, UNKNOWN = 0, 1
 
+def room(sizes, percent: int):
+    """How many shingles a set of this size can lack in a similar one, and one more."""
+    return sizes - (sizes * percent + 99) // 100 + 1
 
-def levels(keys: np.ndarray, counts: np.ndarray, cells: int, shift: int) -> np.ndarray:
-    """One fragment's part of the table from its shingles (32 bits behind the fragment's) and their documents.
 
-    Where there are more shared shingles than cells, only more frequent ones take a cell
-    and the rest of the part stays unknown.
+def first_shingles(found: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that each set sends, and the number of its set: its counted quarter, filled up by hash to its room.
+
+    ``found`` holds each text's distinct shingles in ascending order.
     """
-    least = 2
-    while np.count_nonzero(counts >= least) > cells and counts.max() > least:
-        least *= 2
-    part = np.full(cells, SINGLE if least == 2 else UNKNOWN, np.uint8)
-    shared = counts >= least
-    np.maximum.at(part, keys[shared] >> shift, np.log2(counts[shared]).astype(np.uint8) + 1)
-    return part
+    sizes = np.diff(found.bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    early = found.hashes & np.uint64(LATE) == 0
+    missing = np.maximum(room(sizes, percent) - np.bincount(owner[early], minlength=len(sizes)), 0)
+    late = np.cumsum(~early)  # place among the text's other shingles
+    before = np.concatenate(([0], late))[found.bounds[:-1]]
+    sent = early | (late - before[owner] <= missing[owner])
+    return found.hashes[sent], owner[sent]
 
 
-def frequency_table(texts: DataFrame, width: int) -> np.ndarray:
-    """The table for the word shingles of every text (column ``text``)."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(TABLE_BITS - 5, max(4, (4 * tasks).bit_length()))
+def is_late(gram: Column) -> Column:
+    return gram.bitwiseAND(LATE) != 0
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch):
-                hashes, counts = np.unique(distinct(shingles(words(part.column("text")), width)).hashes >> np.uint64(32 - bits), return_counts=True)
-                fragment = hashes >> np.uint64(32)
-                found, starts = np.unique(fragment, return_index=True)
-                ends = np.append(starts[1:], len(hashes))
-                keys, counts = hashes.astype("<u4"), np.minimum(counts, 255).astype(np.uint8)
-                slices = list(zip(starts.tolist(), ends.tolist()))
-                yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array([keys[a:b].tobytes() for a, b in slices], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in slices], pa.binary())], ["fragment", "keys", "counts"])
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
-        for batch in batches:
-            for fragment, key, count in zip(*(c.to_pylist() for c in batch.columns)):
-                keys.append(np.frombuffer(key, "<u4").astype(np.uint64) | np.uint64(fragment << 32))
-                counts.append(np.frombuffer(count, np.uint8))
-        if keys:
-            key, count = np.concatenate(keys), np.concatenate(counts)
-            del keys, counts
-            order = np.argsort(key)
-            key = key[order]
-            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            count, key = np.add.reduceat(count[order], first, dtype=np.int64), key[first]
-            fragment = (key >> np.uint64(32)).astype(np.int64)
-            for f in np.unique(fragment).tolist():
-                own = slice(*np.searchsorted(fragment, [f, f + 1]))
-                part = levels((key[own] & np.uint64(0xFFFFFFFF)).astype(np.int64), count[own], 1 << TABLE_BITS - bits, 32 - TABLE_BITS + bits)
-                yield pa.record_batch([pa.array([f], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["fragment", "part"])
+def listed(shared: Column, n_shingles: Column, n_early: Column, percent: int) -> Column:
+    """A set's first shingles that others have too, from ``shared``, an array of structs of hash and n.
 
-    parts = texts.select("text").mapInArrow(cut, "fragment int, keys binary, counts binary").repartition(tasks, "fragment").mapInArrow(fill, "fragment int, part binary")
-    table = np.zeros((1 << bits, 1 << TABLE_BITS - bits), np.uint8)
-    for row in parts.collect():  # 2 ** TABLE_BITS bytes in all
-        table[row.fragment] = np.frombuffer(row.part, np.uint8)
-    return table.ravel()
+    Shingles of no other set come first in the order and take up room, but are not listed.
+    """
+    space = n_shingles - F.floor((n_shingles * percent + 99) / 100) + 1
+    alone = F.greatest(n_early, space) - F.size(shared)
+    ordered = F.array_sort(F.transform(shared, lambda s: F.struct(is_late(s["hash"]).alias("late"), F.when(is_late(s["hash"]), 0).otherwise(s["n"]).alias("n"), s["hash"].alias("hash"))))
+    return F.transform(F.slice(ordered, 1, F.greatest(space - alone, F.lit(0)).cast("int")), lambda s: s["hash"])
