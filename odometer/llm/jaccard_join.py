@@ -33,12 +33,14 @@ from odometer.llm.texts import Words, byte_slices, distinct, mixed, shingles, wo
 from odometer.workspace import run_folder, table_path
 
 #: Parts of the global order whose overlaps are counted separately.
-FRAGMENTS = 8
+FRAGMENTS = 4
 FILTER_BITS = 26
 #: 64-bit parts of a set's parities.
-PARITIES = 8
+PARITIES = 16
 #: Buckets whose centres are sent to every task, the fullest first.
 FULL_BUCKETS = 10_000
+#: A node's bucket entries carry its list if it is no longer than this.
+CARRIED = 32
 SETS = "doc_id long, text_hash long, node long, n_shingles long, n_early long, parities array<long>"
 NODES = "node long, n_shingles long, single long, listed array<long>, parities array<long>"
 
@@ -70,7 +72,7 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 
 def document_sets(texts: DataFrame, how: Similarity, path: str) -> DataFrame:
-    """Write a row per document: its set's hash, size, shingles in the counted quarter, and parities."""
+    """Write a row per document: its set's hash, size, shingles in the counted half, and parities."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +112,9 @@ def could_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets can overlap enough, by their sizes, single shingles and parities."""
     of = lambda x, name: F.col(f"{x}.{name}")
     both = of(a, "n_shingles") + of(b, "n_shingles")
-    apart = reduce(lambda x, y: x + y, (F.bit_count(of(a, f"parity{i}").bitwiseXOR(of(b, f"parity{i}"))) for i in range(PARITIES)))
-    enough = lambda twice_overlap: twice_overlap * (100 + percent) >= both * 2 * percent
-    return enough(2 * F.least(of(a, "n_shingles") - of(a, "single"), of(b, "n_shingles") - of(b, "single"))) & enough(both - apart)
+    odd = reduce(lambda x, y: x + y, (F.bit_count(of(a, f"parity{i}").bitwiseXOR(of(b, f"parity{i}"))) for i in range(PARITIES)))
+    apart = F.greatest(odd, of(a, "single") + of(b, "single"))
+    return (both - apart) * (100 + percent) >= both * 2 * percent
 
 
 def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarity, path: str) -> DataFrame:
@@ -134,7 +136,7 @@ def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarit
                 found = distinct(shingles(words(part.column("text")), how.width))
                 hashes = found.hashes.view(np.int64)
                 for node, a, b in zip(set_hashes(found).view(np.int64), found.bounds, found.bounds[1:]):
-                    fragment = (found.hashes[a:b] >> np.uint64(61)).astype(np.int32)
+                    fragment = (found.hashes[a:b] >> np.uint64(65 - FRAGMENTS.bit_length())).astype(np.int32)
                     cuts = a + np.searchsorted(fragment, np.arange(FRAGMENTS + 1))
                     yield pa.record_batch([pa.array(np.full(FRAGMENTS, node)), pa.array(np.arange(FRAGMENTS, dtype=np.int32)), pa.array([hashes[x:y] for x, y in zip(cuts, cuts[1:])], pa.list_(pa.int64()))], ["node", "fragment", "grams"])
 
@@ -166,7 +168,7 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
 
     about = ["node", "n_shingles", "single", *(f"parity{i}" for i in range(PARITIES))]
     nodes = listing_nodes(texts, sets, how, run_folder(spark, "jaccard-nodes"))
-    members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(PARITIES))).select(F.explode("listed").alias("gram"), *about)
+    members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(PARITIES))).select(F.explode("listed").alias("gram"), F.when(F.size("listed") <= CARRIED, F.col("listed")).alias("listed"), *about)
     centre = F.min(F.struct(F.col("single") / F.col("n_shingles"), *about)).alias("hub")
     hubs = members.groupBy("gram").agg(centre, F.count("*").alias("n")).where("n > 1")
     path = run_folder(spark, "jaccard-hubs")
@@ -192,7 +194,9 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     path = run_folder(spark, "jaccard-open")
     labelled.join(mixed_grams, "gram", "left_semi").write.parquet(path)
     apart = spark.read.parquet(path)
-    other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how.percent)
+    # Nodes with short lists meet in the first bucket that they share, not in each.
+    first = F.coalesce(F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.gram"), F.lit(True))
+    other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how.percent) & first
     rest = apart.alias("x").join(apart.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), both.alias("both")).distinct()
     path = run_folder(spark, "jaccard-links")
     linked(rest, parts, how.percent).write.parquet(path)

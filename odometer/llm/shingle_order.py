@@ -2,9 +2,9 @@
 
 Two similar sets always share one of their first shingles in any order that is the same
 for all sets, if each lists as many as it can lack in a partner and one more. In this
-order a quarter of all shingles, chosen by their hash, comes first, from rare to
-frequent; the rest follows by hash. So counting that quarter is enough, and only sets
-that are short of it send others.
+order half of all shingles, chosen by their hash, come first, from rare to frequent; the
+rest follow by hash. So counting that half is enough, and only sets that are short of it
+send others.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from odometer.llm.texts import Words
 
-#: A shingle belongs to the counted quarter if these bits of its hash are 0.
-LATE = 3
+#: A shingle belongs to the counted half if this bit of its hash is 0.
+LATE = 1
 
 
 def room(sizes, percent: int):
@@ -25,7 +25,7 @@ def room(sizes, percent: int):
 
 
 def first_shingles(found: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that each set sends, and the number of its set: its counted quarter, filled up by hash to its room.
+    """The shingles that each set sends, and the number of its set: those of the counted half, filled up by hash to its room.
 
     ``found`` holds each text's distinct shingles in ascending order.
     """
