@@ -31,8 +31,8 @@ from odometer.workspace import table_path
 FREQUENT = 1024
 #: Parts of the vocabulary that a task handles one after another.
 FRAGMENTS_A_TASK = 4
-PRIOR = 1_000.0
-#: What a triple counts for next to a pair; chosen on held-out texts.
+PRIOR = 3_000.0
+#: What a triple counts for next to a pair. Like PRIOR, chosen on a slice of the training texts that the model had not seen.
 WEIGHT = 1_000.0
 #: Bytes of text whose sequences are sent together.
 SLICE = 12 << 20
@@ -269,8 +269,10 @@ def score_texts(df: DataFrame, held_out: Column, prior: float = PRIOR, id_column
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens that the
     training texts have), train_tokens, base_score (add-one word model) and score (the
-    pair model), both log10 probabilities of the whole text. A null text is empty: its end
-    alone. Repeated rows count and are scored each. Without training texts every token is
+    three-word model), both log10 probabilities of the whole text. A null text is empty: its
+    end alone. Repeated rows count and are scored each; other columns are ignored. The rows
+    must come in the same order each time they are read, as tables from files do: write
+    the result of a shuffle first. Without training texts every token is
     unknown and both scores are 0.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
