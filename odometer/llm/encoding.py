@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from odometer.llm.texts import distinct_runs, utf8
 
 #: Pieces an encoder keeps. Beyond it the kept ones are dropped and learned anew.
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 800_000
 
 # The splitting rules whose pieces ``cuts`` never breaks: one that keeps the blank before a
 # word, and one that drops white space, lower-cases, and has every digit stand alone.
