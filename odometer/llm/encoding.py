@@ -134,6 +134,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, kept: int = KEPT_PIECES) -> Encoder:
     """The process's encoder for a file. It keeps what it has learned from one task to the next."""
-    return Encoder(path)
+    return Encoder(path, kept)

@@ -36,7 +36,7 @@ from odometer.workspace import run_folder, table_path
 FRAGMENTS = 4
 FILTER_BITS = 26
 #: 64-bit parts of a set's parities.
-PARITIES = 16
+PARITIES = 8
 #: Buckets whose centres are sent to every task, the fullest first.
 FULL_BUCKETS = 10_000
 #: A node's bucket entries carry its list if it is no longer than this.

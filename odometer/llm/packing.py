@@ -28,13 +28,15 @@ from odometer.workspace import run_folder, table_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+#: Pieces of text whose ids a task keeps. Packing often follows other jobs in the same processes, so it keeps few.
+KEPT_PIECES = 400_000
 
 
 def pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_column: str, text_column: str) -> DataFrame:
     """A row per piece of at most ``capacity`` ids. ``nth`` counts the pieces of equal length within a task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, task, seen = encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        library, task, seen = encoder(tokenizer_path, KEPT_PIECES), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in byte_slices(batch, text_column):
                 ids, bounds = with_end(*library.encode(part.column(text_column)), end_id)
