@@ -35,8 +35,6 @@ from odometer.workspace import run_folder, table_path
 #: Parts of the global order whose overlaps are counted separately.
 FRAGMENTS = 4
 FILTER_BITS = 26
-#: 64-bit parts of a set's parities.
-PARITIES = 8
 #: Buckets whose centres are sent to every task, the fullest first.
 FULL_BUCKETS = 10_000
 #: A node's bucket entries carry its list if it is no longer than this.
@@ -47,10 +45,15 @@ NODES = "node long, n_shingles long, single long, listed array<long>, parities a
 
 @dataclass(frozen=True)
 class Similarity:
-    """Sets are similar if 100 * intersection >= percent * union, over shingles of ``width`` words."""
+    """Sets are similar if 100 * intersection >= percent * union, over shingles of ``width`` words.
+
+    ``parity_words`` (a power of 2) is the number of 64-bit words of a set's parities: more
+    rule out more pairs before they are compared, but take more memory.
+    """
 
     width: int
     percent: int
+    parity_words: int = 16
 
 
 def set_hashes(found: Words) -> np.ndarray:
@@ -62,12 +65,12 @@ def set_hashes(found: Words) -> np.ndarray:
     return out
 
 
-def parities(hashes: np.ndarray) -> np.ndarray:
-    """For each of 64 * PARITIES fragments, whether it holds an odd number of the set's shingles.
+def parities(hashes: np.ndarray, parity_words: int) -> np.ndarray:
+    """For each of 64 * parity_words fragments, whether it holds an odd number of the set's shingles.
 
     Two sets differ in at least as many shingles as in parities.
     """
-    odd = np.bincount((hashes & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
+    odd = np.bincount((hashes & np.uint64(64 * parity_words - 1)).astype(np.int64), minlength=64 * parity_words) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -79,7 +82,7 @@ def document_sets(texts: DataFrame, how: Similarity, path: str) -> DataFrame:
             for part in byte_slices(batch):
                 found = distinct(shingles(words(part.column("text")), how.width))
                 early = np.diff(np.concatenate(([0], np.cumsum(found.hashes & np.uint64(LATE) == 0)))[found.bounds])
-                odd = [parities(found.hashes[a:b]) for a, b in zip(found.bounds, found.bounds[1:])]
+                odd = [parities(found.hashes[a:b], how.parity_words) for a, b in zip(found.bounds, found.bounds[1:])]
                 yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(set_hashes(found).view(np.int64)), pa.array(np.diff(found.bounds)), pa.array(early), pa.array(odd, pa.list_(pa.int64()))], ["doc_id", "text_hash", "node", "n_shingles", "n_early", "parities"])
 
     texts.mapInArrow(read, SETS).write.parquet(path)
@@ -108,13 +111,13 @@ def listing_nodes(texts: DataFrame, sets: DataFrame, how: Similarity, path: str)
     return spark.read.schema(NODES).parquet(path)
 
 
-def could_link(a: str, b: str, percent: int) -> Column:
+def could_link(a: str, b: str, how: Similarity) -> Column:
     """Whether two sets can overlap enough, by their sizes, single shingles and parities."""
     of = lambda x, name: F.col(f"{x}.{name}")
     both = of(a, "n_shingles") + of(b, "n_shingles")
-    odd = reduce(lambda x, y: x + y, (F.bit_count(of(a, f"parity{i}").bitwiseXOR(of(b, f"parity{i}"))) for i in range(PARITIES)))
+    odd = reduce(lambda x, y: x + y, (F.bit_count(of(a, f"parity{i}").bitwiseXOR(of(b, f"parity{i}"))) for i in range(how.parity_words)))
     apart = F.greatest(odd, of(a, "single") + of(b, "single"))
-    return (both - apart) * (100 + percent) >= both * 2 * percent
+    return (both - apart) * (100 + how.percent) >= both * 2 * how.percent
 
 
 def segments(texts: DataFrame, sets: DataFrame, nodes: DataFrame, how: Similarity, path: str) -> DataFrame:
@@ -166,9 +169,9 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     sets = document_sets(texts, how, run_folder(spark, "jaccard-sets"))
 
-    about = ["node", "n_shingles", "single", *(f"parity{i}" for i in range(PARITIES))]
+    about = ["node", "n_shingles", "single", *(f"parity{i}" for i in range(how.parity_words))]
     nodes = listing_nodes(texts, sets, how, run_folder(spark, "jaccard-nodes"))
-    members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(PARITIES))).select(F.explode("listed").alias("gram"), F.when(F.size("listed") <= CARRIED, F.col("listed")).alias("listed"), *about)
+    members = nodes.select("*", *(F.col("parities")[i].alias(f"parity{i}") for i in range(how.parity_words))).select(F.explode("listed").alias("gram"), F.when(F.size("listed") <= CARRIED, F.col("listed")).alias("listed"), *about)
     centre = F.min(F.struct(F.col("single") / F.col("n_shingles"), *about)).alias("hub")
     hubs = members.groupBy("gram").agg(centre, F.count("*").alias("n")).where("n > 1")
     path = run_folder(spark, "jaccard-hubs")
@@ -182,7 +185,7 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
 
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
     stars = buckets.select(F.struct(*about).alias("x"), F.col("hub").alias("y")).where(F.col("x.node") != F.col("y.node"))
-    pairs = stars.where(could_link("x", "y", how.percent)).select(F.col("y.node").alias("a"), F.col("x.node").alias("b"), both.alias("both")).distinct()
+    pairs = stars.where(could_link("x", "y", how)).select(F.col("y.node").alias("a"), F.col("x.node").alias("b"), both.alias("both")).distinct()
     parts = segments(texts, sets, buckets.select("node").distinct(), how, run_folder(spark, "jaccard-segments"))
     path = run_folder(spark, "jaccard-links")
     linked(pairs, parts, how.percent).write.parquet(path)
@@ -196,7 +199,7 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     apart = spark.read.parquet(path)
     # Nodes with short lists meet in the first bucket that they share, not in each.
     first = F.coalesce(F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.gram"), F.lit(True))
-    other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how.percent) & first
+    other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how) & first
     rest = apart.alias("x").join(apart.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), both.alias("both")).distinct()
     path = run_folder(spark, "jaccard-links")
     linked(rest, parts, how.percent).write.parquet(path)
