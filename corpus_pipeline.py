@@ -31,7 +31,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     path = run_folder(spark, "keyed-documents")
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = similar_groups(rows, Similarity(width=5, percent=80), id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    groups = similar_groups(rows, Similarity(width=5, percent=80, parity_words=8), id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
     path = run_folder(spark, "near-copies")
     groups.join(rows.select("__row", "doc_id"), "__row").write.parquet(path)
     members = spark.read.parquet(path)
