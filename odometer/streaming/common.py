@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from odometer.functions.values import hashable
+from odometer.workspace import table_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,8 +21,9 @@ class StreamSource:
     """A directory of Parquet files read as a stream.
 
     Files are taken whatever their date: Spark's default would skip, without an
-    error, those dated a week or more before the newest one seen. ``pattern`` selects the files (e.g. one table file inside a data folder);
-    ``max_files_per_trigger`` bounds each micro-batch.
+    error, those dated a week or more before the newest one seen. ``directory`` may
+    be a glob, ``pattern`` selects files by name, and ``max_files_per_trigger``
+    bounds each micro-batch.
     """
 
     directory: str
@@ -37,9 +39,12 @@ class StreamSource:
 
 
 def table_source(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> StreamSource:
-    """Stream the table file ``name``.parquet of a data folder (schema from its footer)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return StreamSource(folder, schema, f"{name}.parquet", max_files_per_trigger)
+    """Stream the table ``name``.parquet of a data folder, one file or a directory of them (schema from a footer).
+
+    A stream takes a single file only through a glob, so the name is written as one.
+    """
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    return StreamSource(table_path(folder, f"[{name[0]}]{name[1:]}"), schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -164,3 +164,16 @@ def test_streaming_scores_equal_the_batch_upsert(spark, scratch):
 def test_streamed_tables_equal_the_batch_jobs(spark, streamed, batch):
     columns = batch(spark, SMALL).columns
     assert rows_set(streamed(spark, SMALL), columns) == rows_set(batch(spark, SMALL), columns)
+
+
+@pytest.mark.parametrize(
+    "streamed,batch",
+    [
+        (streams.streaming_clean_ingest, specs.clean_spec_records),
+    ],
+)
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch, streamed, batch):
+    for name in ("spec_records", "score_requests"):
+        spark.read.parquet(f"{SMALL}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    columns = batch(spark, SMALL).columns
+    assert rows_set(streamed(spark, scratch), columns) == rows_set(batch(spark, scratch), columns)
