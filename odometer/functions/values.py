@@ -11,14 +11,14 @@ from pyspark.sql.types import DoubleType, FloatType
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _is_floating(df: DataFrame, name: str) -> bool:
+def is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 
 
 def is_missing(df: DataFrame, name: str) -> Column:
     """True when the column is null, or NaN for floating-point columns."""
     column = F.col(name)
-    if _is_floating(df, name):
+    if is_floating(df, name):
         return column.isNull() | F.isnan(column)
     return column.isNull()
 
@@ -26,7 +26,7 @@ def is_missing(df: DataFrame, name: str) -> Column:
 def hashable(df: DataFrame, name: str) -> Column:
     """The column with -0.0 as 0.0 and every NaN as one NaN, so values that compare equal hash equally."""
     column = F.col(name)
-    if _is_floating(df, name):
+    if is_floating(df, name):
         return F.when(F.isnan(column), F.lit(float("nan"))).otherwise(column + F.lit(0.0))
     return column
 

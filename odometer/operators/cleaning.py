@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT
-from odometer.functions.values import all_present
+from odometer.functions.values import all_present, is_floating
 
 
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -26,14 +26,25 @@ def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     return df.filter(all_present(df, list(subset) if subset else df.columns))
 
 
+def equal_rows_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that those equal in ``columns`` share a partition, ready to be grouped there.
+
+    When most rows are distinct, grouping them before the shuffle saves nothing and
+    holds nearly all rows of a scan task in memory. Floating-point columns take no part:
+    grouping normalises them, and would shuffle once more. The number of partitions is
+    given, as Spark would otherwise merge them into fewer, larger ones.
+    """
+    keys = [F.col(f"`{c}`") for c in columns if not is_floating(df, c)]
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys) if keys else df
+
+
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep one copy of rows equal in ``subset`` (default every column).
 
-    Spark compares null = null, NaN = NaN and 0.0 = -0.0 here. The
-    deduplication is a hash aggregate with a map-side partial step, so a row
-    repeated millions of times costs one row per map task in the shuffle.
+    Spark compares null = null, NaN = NaN and 0.0 = -0.0 here.
     """
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+    columns = list(subset) if subset else df.columns
+    return equal_rows_together(df, columns).dropDuplicates(columns)
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:

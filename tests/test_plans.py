@@ -22,6 +22,11 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def groupings(df) -> list[str]:
+    """The shuffles and groupings of a plan, in the order in which they run."""
+    return re.findall(r"^\(\d+\) (Exchange|\w*Aggregate)", plan_of(df), flags=re.M)
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     return prep.prepare(spark, SMALL, "test-plans")
@@ -44,6 +49,16 @@ def test_cleaning_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(MPG)" in plan
 
 
+@pytest.mark.parametrize(
+    "grouped",
+    [
+        cleaning.clean,
+    ],
+)
+def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
+    assert groupings(grouped(prep.raw_specs(spark, SMALL)))[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
+
+
 def test_order_features_prune_lineitem_and_aggregate_before_the_join(spark):
     orders = read_table(spark, SMALL, "orders").select("o_orderkey", "o_orderpriority", "o_orderdate")
     lineitem = read_table(spark, SMALL, "lineitem").select("l_orderkey", "l_quantity", "l_discount", "l_tax", "l_extendedprice")
