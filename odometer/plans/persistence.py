@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT, LABEL, PREDICTION, REQUEST_KEY, REQUEST_TIME
 from odometer.operators import model as mdl
-from odometer.operators.cleaning import select_columns as select_cols
+from odometer.operators.cleaning import drop_duplicates, select_columns as select_cols
 from odometer.plans.prepare import Prepared, prepare
 from odometer.sources.outputs import latest_output, record_output
 from odometer.sources.tables import read_table
@@ -71,7 +71,7 @@ def score_saved(spark: SparkSession, model_path: str, requests: DataFrame) -> Da
     """
     fitted = mdl.load_model(model_path)
     features = mdl.feature_names(fitted)
-    versions = requests.select(REQUEST_KEY, REQUEST_TIME, *features).dropDuplicates([REQUEST_KEY, REQUEST_TIME])
+    versions = drop_duplicates(requests.select(REQUEST_KEY, REQUEST_TIME, *features), [REQUEST_KEY, REQUEST_TIME])
     return mdl.score(fitted, versions, with_index=False).select(REQUEST_KEY, REQUEST_TIME, PREDICTION)
 
 

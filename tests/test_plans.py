@@ -10,7 +10,7 @@ import pytest
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, model as mdl
-from odometer.plans import order_model, prepare as prep
+from odometer.plans import order_model, persistence, prepare as prep
 from odometer.sources.tables import read_table
 from tests.conftest import SMALL
 
@@ -59,6 +59,10 @@ def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
     assert groupings(grouped(prep.raw_specs(spark, SMALL)))[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
 
 
+def test_request_versions_are_grouped_after_their_only_shuffle(spark):
+    assert groupings(persistence.saved_model_score(spark, SMALL)) == ["Exchange", "HashAggregate", "HashAggregate"]
+
+
 def test_order_features_prune_lineitem_and_aggregate_before_the_join(spark):
     orders = read_table(spark, SMALL, "orders").select("o_orderkey", "o_orderpriority", "o_orderdate")
     lineitem = read_table(spark, SMALL, "lineitem").select("l_orderkey", "l_quantity", "l_discount", "l_tax", "l_extendedprice")
