@@ -81,7 +81,7 @@ def counted_rows(df: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:
 
     Null groups with null and NaN with NaN, as deduplication does.
     """
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return equal_rows_together(df, columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def report_of(counted: DataFrame, columns: Sequence[str] = CONTENT) -> DataFrame:

@@ -53,6 +53,7 @@ def test_cleaning_filter_reaches_the_scan(spark):
     "grouped",
     [
         cleaning.clean,
+        cleaning.counted_rows,
     ],
 )
 def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
