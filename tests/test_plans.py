@@ -54,6 +54,7 @@ def test_cleaning_filter_reaches_the_scan(spark):
     [
         cleaning.clean,
         cleaning.counted_rows,
+        cleaning.cleaning_report,
     ],
 )
 def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
