@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odometer.functions.values import all_present, is_missing, missing_columns
+from odometer.operators.cleaning import counted_rows
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_row_groups(df: DataFrame) -> DataFrame:
     """Distinct rows that occur at least twice, with ``copies`` = their number of occurrences."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    return counted_rows(df, df.columns).filter(F.col("copies") >= 2)
 
 
 def dropped_rows_quarantine(df: DataFrame, columns: Sequence[str]) -> DataFrame:

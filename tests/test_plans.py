@@ -9,7 +9,7 @@ import re
 import pytest
 
 from odometer.columns import CONTENT
-from odometer.operators import cleaning, model as mdl
+from odometer.operators import cleaning, model as mdl, profiling
 from odometer.plans import order_model, persistence, prepare as prep
 from odometer.sources.tables import read_table
 from tests.conftest import SMALL
@@ -55,6 +55,7 @@ def test_cleaning_filter_reaches_the_scan(spark):
         cleaning.clean,
         cleaning.counted_rows,
         cleaning.cleaning_report,
+        profiling.duplicate_row_groups,
     ],
 )
 def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
