@@ -56,6 +56,7 @@ def test_cleaning_filter_reaches_the_scan(spark):
         cleaning.counted_rows,
         cleaning.cleaning_report,
         profiling.duplicate_row_groups,
+        cleaning.drop_duplicates,
     ],
 )
 def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
