@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from odometer.columns import CATEGORY, CONTENT, FEATURES, LABEL, PREDICTION, REG_PARAM, REQUEST_KEY, REQUEST_TIME, SPLIT_SEED, TRAIN_FRACTION
 from odometer.functions.metrics import regression_metric_columns
 from odometer.functions.values import all_present, utc_month
+from odometer.operators.cleaning import equal_rows_together
 from odometer.operators.drift import column_drift
 from odometer.operators.evaluation import evaluate
 from odometer.operators.model import fit_pipeline, intercept_of, prediction_expr, save_model, score
@@ -68,15 +69,19 @@ def retrain_with_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return report("current", run.model, run.train).union(report("retrained", retrained, more))
 
 
+def first_loads(raw: DataFrame) -> DataFrame:
+    """Each distinct complete row of the specifications with ``first``, the time of its first load."""
+    complete = raw.where(all_present(raw, CONTENT))
+    return equal_rows_together(complete, CONTENT).groupBy(*CONTENT).agg(F.min("loaded_at").alias("first"))
+
+
 def monthly_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: the error on its new rows of a model fitted on all earlier months, and of the first month's model.
 
     A cleaned row belongs to the UTC month of its first load, so reloads are never new. The
     rows are aggregated to moments per month; the models come from their running totals.
     """
-    raw = raw_specs(spark, folder)
-    complete = raw.where(all_present(raw, CONTENT))
-    dated = complete.groupBy(*CONTENT).agg(F.min("loaded_at").alias("first")).select(LABEL, *FEATURES, utc_month(F.col("first")).alias("month"))
+    dated = first_loads(raw_specs(spark, folder)).select(LABEL, *FEATURES, utc_month(F.col("first")).alias("month"))
     rows = write_and_reread(dated, f"{run_folder(spark, 'monthly_retrain_backtest')}/rows")
     columns = [LABEL, *FEATURES]
     records = rows.groupBy("month").agg(*moment_columns(columns)).orderBy("month").collect()  # one row per month

@@ -10,7 +10,7 @@ import pytest
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, model as mdl, profiling
-from odometer.plans import order_model, persistence, prepare as prep
+from odometer.plans import order_model, persistence, prepare as prep, upkeep
 from odometer.sources.tables import read_table
 from tests.conftest import SMALL
 
@@ -57,6 +57,7 @@ def test_cleaning_filter_reaches_the_scan(spark):
         cleaning.cleaning_report,
         profiling.duplicate_row_groups,
         cleaning.drop_duplicates,
+        upkeep.first_loads,
     ],
 )
 def test_distinct_rows_are_grouped_after_their_only_shuffle(spark, grouped):
