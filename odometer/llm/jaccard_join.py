@@ -9,9 +9,10 @@ Shingles have one global order, from rare to frequent (see shingle_order).
 2. Within each list entry's bucket, nodes are paired with the bucket's most ordinary node.
    Pairs that pass bounds on size, single shingles and parities are compared exactly: the order
    is cut into fragments, overlaps are counted per fragment and summed per pair.
-3. Links give components. Only pairs of a bucket that are still in different components
-   are then compared too, so large groups of near copies cost no comparison of all pairs,
-   and no link between components is lost.
+3. Links give components. Nodes of a bucket that are still in different components are
+   compared with a few more of its ordinary nodes. Only pairs that are apart even then are
+   all compared, so large groups of near copies cost no comparison of all pairs, and no
+   link between components is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ FRAGMENTS = 4
 FILTER_BITS = 26
 #: Buckets whose centres are sent to every task, the fullest first.
 FULL_BUCKETS = 10_000
+#: Nodes of a bucket that the others are compared with before all open pairs are.
+CENTRES = 16
 #: A node's bucket entries carry its list if it is no longer than this.
 CARRIED = 32
 SETS = "doc_id long, text_hash long, node long, n_shingles long, n_early long, parities array<long>"
@@ -192,20 +195,32 @@ def similar_groups(df: DataFrame, how: Similarity, id_column: str = "doc_id", te
     links = spark.read.schema("a long, b long").parquet(path)
 
     groups = components(links)
-    labelled = buckets.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
-    path = run_folder(spark, "jaccard-open")
-    labelled.join(mixed_grams, "gram", "left_semi").write.parquet(path)
-    apart = spark.read.parquet(path)
-    # Nodes with short lists meet in the first bucket that they share, not in each.
-    first = F.coalesce(F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.gram"), F.lit(True))
-    other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how) & first
-    rest = apart.alias("x").join(apart.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), both.alias("both")).distinct()
-    path = run_folder(spark, "jaccard-links")
-    linked(rest, parts, how.percent).write.parquet(path)
-    more = spark.read.schema("a long, b long").parquet(path)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    node = F.struct(*about, "component")
+
+    def with_centres(apart: DataFrame) -> DataFrame:
+        central = F.min(F.struct(F.col("single") / F.col("n_shingles"), node.alias("node"))).alias("central")
+        centres = apart.groupBy("gram", F.pmod(F.xxhash64("node"), F.lit(CENTRES))).agg(central).select("gram", F.col("central.node").alias("y"))
+        return apart.select("gram", node.alias("x")).join(centres, "gram").where((F.col("x.component") != F.col("y.component")) & could_link("x", "y", how))
+
+    def with_each_other(apart: DataFrame) -> DataFrame:
+        # Nodes with short lists meet in the first bucket that they share, not in each.
+        first = F.coalesce(F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.gram"), F.lit(True))
+        other = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & could_link("x", "y", how) & first
+        return apart.alias("x").join(apart.alias("y"), other)
+
+    for open_pairs in (with_centres, with_each_other):
+        labelled = buckets.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed_grams = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
+        path = run_folder(spark, "jaccard-open")
+        labelled.join(mixed_grams, "gram", "left_semi").write.parquet(path)
+        ends = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        rest = open_pairs(spark.read.parquet(path)).select(*ends, both.alias("both")).distinct()
+        path = run_folder(spark, "jaccard-links")
+        linked(rest, parts, how.percent).write.parquet(path)
+        more = spark.read.schema("a long, b long").parquet(path)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
 
     # The smallest document of each node, then of each component, then back the same way.
     owned = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each
-from odometer.llm import additive_model
+from odometer.llm import additive_model, jaccard_join
 from odometer.llm.components import components
 from odometer.llm.decontamination import find_items
 from odometer.llm.elias_fano import EliasFano, Trie
@@ -140,3 +140,15 @@ def test_additive_model_learns_an_interaction():
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
     model = additive_model.fit(x[:3000], y[:3000])
     assert ((model.predict(x[3000:]) >= 0.5) == y[3000:]).mean() > 0.9
+
+
+def test_a_large_group_of_near_copies_needs_few_links(spark, monkeypatch):
+    # Made-up texts: copies with one word of their own each. The first comparison is made to find nothing.
+    base = [f"word{w}" for w in range(175)]
+    rows = [(i, " ".join([*base[: i % 170], f"own{i}", *base[i % 170 + 1 :]])) for i in range(250)]
+    counted, find, group = [], jaccard_join.linked, jaccard_join.components
+    monkeypatch.setattr(jaccard_join, "linked", lambda *args: find(*args) if counted else find(*args).limit(0))
+    monkeypatch.setattr(jaccard_join, "components", lambda links: counted.append(links.count()) or group(links))
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(width=4, percent=85))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert 0 < max(counted) <= 30 * len(rows)  # comparing all pairs finds about 31,000
