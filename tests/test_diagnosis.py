@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from itertools import combinations
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT
-from odometer.operators.dependencies import all_breaking_rows, find_dependencies
+from odometer.operators.dependencies import all_breaking_rows, find_dependencies, least_breaking, measured
 from odometer.operators.spelling import likely_misspellings
 from odometer.plans import diagnosis
 from tests import plain
@@ -73,6 +74,26 @@ def test_rows_that_break_a_rule(spark):
     assert find_dependencies(df.limit(0), df.columns) == [] and all_breaking_rows(df, []).count() == 0
 
 
+def test_the_search_keeps_few_shuffle_files(spark):
+    # Made-up rows of six columns without a rule, so that sets of every size are searched.
+    df = spark.range(20_000).select(*[(F.xxhash64("id", F.lit(i)) % 12).cast("int").alias(f"c{i}") for i in range(6)]).persist()
+    local = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    held = lambda: {f for f in local.rglob("shuffle_*.data")}
+    before = held()
+    assert {(r.determinants, r.dependent, r.n_breaking) for r in find_dependencies(df, df.columns)} == plain_rules(df.toPandas(), df.columns)
+    assert not held() - before
+    df.unpersist()
+
+
+def test_breaking_rows_of_parts_never_exceed_those_of_the_table(spark):
+    df = spark.range(3_000).select((F.col("id") % 7).alias("a"), (F.xxhash64("id") % 5).alias("b"), F.when(F.col("id") % 2 == 0, -0.0).otherwise(0.0).alias("zero"))
+    pairs = [(("a",), "b"), (("a",), "zero"), (("a", "zero"), "b"), (("b",), "a")]
+    least = least_breaking(df.repartition(4), df.columns, pairs, 3_000, 3_000)
+    exact = {(own, other): 3_000 - measured(df, own, other)[1] for own, other in pairs}
+    assert all(0 <= least[pair] <= exact[pair] for pair in pairs)
+    assert exact[("a",), "zero"] == 0 and least[("a",), "b"] > 1_500
+
+
 def slip(a: str, b: str) -> bool:
     """Whether one insertion, deletion, replacement or swap of neighbours that concerns no digit turns a into b."""
     words = lambda chars: not any(c.isdigit() for c in chars)
