@@ -63,7 +63,8 @@ def order_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
     lineitem = read_table(spark, folder, "lineitem").select(
         "l_orderkey", "l_quantity", "l_discount", "l_tax", "l_extendedprice"
     )
-    rows = clean(order_features(orders, lineitem), ORDER_COLUMNS)
+    # The features have at most one row per order.
+    rows = clean(order_features(orders, lineitem), ORDER_COLUMNS, most_rows=orders.count())
     split = write_and_reread(hash_split(rows, ["o_orderkey"]), f"{run}/split")
     model = fit_pipeline(
         train_rows(split), label=ORDER_LABEL, features=ORDER_FEATURES, category=ORDER_CATEGORY

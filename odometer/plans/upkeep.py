@@ -72,7 +72,8 @@ def retrain_with_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def first_loads(raw: DataFrame) -> DataFrame:
     """Each distinct complete row of the specifications with ``first``, the time of its first load."""
     complete = raw.where(all_present(raw, CONTENT))
-    return equal_rows_together(complete, CONTENT).groupBy(*CONTENT).agg(F.min("loaded_at").alias("first"))
+    together = equal_rows_together(complete, CONTENT, most_rows=raw.count())
+    return together.groupBy(*CONTENT).agg(F.min("loaded_at").alias("first"))
 
 
 def monthly_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:

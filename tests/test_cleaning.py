@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, profiling
@@ -39,6 +40,14 @@ def test_cleaning_report_counts_in_one_pass(odd_rows):
     assert (row.raw_rows, row.distinct_rows, row.complete_rows) == (7, 4, 2)
 
 
+@pytest.mark.parametrize("grouped", [cleaning.counted_rows])
+def test_a_task_groups_no_more_rows_when_the_table_grows(spark, grouped):
+    rows = grouped(spark.range(6_000_000), ["id"])
+    held = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.sum("count"), F.max("count")).first()
+    assert held[0] == 6_000_000
+    assert held[1] < 450_000
+
+
 def test_clean_is_idempotent(spark, odd_rows):
     once = cleaning.clean(odd_rows, ["x", "g"])
     twice = cleaning.clean(once, ["x", "g"])
