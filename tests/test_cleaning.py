@@ -40,7 +40,7 @@ def test_cleaning_report_counts_in_one_pass(odd_rows):
     assert (row.raw_rows, row.distinct_rows, row.complete_rows) == (7, 4, 2)
 
 
-@pytest.mark.parametrize("grouped", [cleaning.counted_rows])
+@pytest.mark.parametrize("grouped", [cleaning.counted_rows, cleaning.drop_duplicates])
 def test_a_task_groups_no_more_rows_when_the_table_grows(spark, grouped):
     rows = grouped(spark.range(6_000_000), ["id"])
     held = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.sum("count"), F.max("count")).first()
