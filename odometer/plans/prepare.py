@@ -82,7 +82,8 @@ def prepare(
     written = write_split(assigned, f"{run}/split").select(*CONTENT, "is_train")
     prepared = Prepared(run=run, cleaned=written.drop("is_train"), split=written)
     if fit:
-        prepared.model = fit_pipeline(prepared.train, features=FEATURES, reg_param=reg_param)
+        # The written table gives just the columns and the side that each stage needs; a cached copy costs more.
+        prepared.model = fit_pipeline(prepared.train, features=FEATURES, reg_param=reg_param, persist=False)
         if save:
             prepared.model_path = f"{run}/model"
             save_model(prepared.model, prepared.model_path)

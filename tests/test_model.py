@@ -47,6 +47,15 @@ def test_pipeline_fit_matches_closed_form(fitted):
     assert got_intercept == pytest.approx(intercept, rel=1e-6)
 
 
+def test_a_written_split_is_fitted_without_a_cached_copy(spark, monkeypatch, fitted):
+    frame, copies = type(fitted.split), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: copies.append(df.columns) or persist(df, *level))
+    again = prep.prepare(spark, SMALL, "test-model-again")
+    assert copies == []
+    np.testing.assert_allclose(mdl.raw_coefficients(again.model)[0], mdl.raw_coefficients(fitted.model)[0], rtol=1e-9)
+
+
 def test_moment_fit_matches_pipeline_fit(fitted):
     n, beta, intercept = ridge.fit_from_moments(fitted.train, LABEL, FEATURES, 0.01)
     got_beta, got_intercept = mdl.raw_coefficients(fitted.model)
