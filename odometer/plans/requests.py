Shuffle only incomplete requests into the quarantine

Symptom: streaming_score_quarantine shuffles every request version with all its columns twice, once to find the incomplete ones and once to score the newest, and caches each whole micro-batch first.
Evidence: at ten times sf0.1 those two shuffles wrote 129 MB although about 1 % of the versions are incomplete, and building the cache took 7 to 8 CPU seconds.
Fix: complete versions are filtered out before copies are dropped, scoring takes only the keys and the features, and the steps read the files directly instead of a cached copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 891 s, shuffle 3.56 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4398 -> 3555 s, shuffle 21.37 -> 15.91 GB, spill 0.00 -> 0.00 GB, read 23.62 -> 9.04 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1088 -> 817 s, shuffle 3.49 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.55 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -117,10 +117,14 @@ def quarantined_of(table: DataFrame) -> DataFrame:
     return table.select(REQUEST_KEY, REQUEST_TIME, *FEATURES)
 
 
+def lacking_features(requests: DataFrame) -> DataFrame:
+    """The rows of ``requests`` in which a feature is null or NaN."""
+    return requests.filter(~all_present(requests, FEATURES))
+
+
 def incomplete_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct request version that cannot be scored because a feature is null or NaN."""
-    versions = distinct_versions(requests_table(spark, folder), REQUEST_KEY, REQUEST_TIME)
-    return quarantined_of(versions.filter(~all_present(versions, FEATURES)))
+    return quarantined_of(distinct_versions(lacking_features(requests_table(spark, folder)), REQUEST_KEY, REQUEST_TIME))
 
 
 def upsert_predictions(
@@ -132,9 +136,13 @@ def upsert_predictions(
     any older prediction of that request, and goes to the quarantine table
     (with ``quarantine_all``, every incomplete version does).
     """
-    latest = latest_versions(requests, REQUEST_KEY, REQUEST_TIME)
-    pool = distinct_versions(requests, REQUEST_KEY, REQUEST_TIME) if quarantine_all else latest
-    incomplete = pool.filter(~all_present(pool, FEATURES))
+    if quarantine_all:
+        # Copies of a version are equal, so only incomplete rows need to be compared, and scoring needs no other columns.
+        incomplete = distinct_versions(lacking_features(requests), REQUEST_KEY, REQUEST_TIME)
+        latest = latest_versions(requests.select(REQUEST_KEY, REQUEST_TIME, *mdl.feature_names(fitted)), REQUEST_KEY, REQUEST_TIME)
+    else:
+        latest = latest_versions(requests, REQUEST_KEY, REQUEST_TIME)
+        incomplete = lacking_features(latest)
     append_distinct(incomplete, quarantine_path, [REQUEST_KEY, REQUEST_TIME])
     upsert_latest(score_versions(fitted, latest), table_path, REQUEST_KEY, REQUEST_TIME, [PREDICTION], rows_per_bucket)
 

@@ -25,9 +25,8 @@ def run_score_requests(
     fitted = load_model(model_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the merge reads it several times
+        # Each step reads few columns or few rows of the files, which costs less than a cached copy.
         upsert_predictions(fitted, batch, table, quarantine, rows_per_bucket, quarantine_all=True)
-        batch.unpersist()
 
     query = (
         source.read(spark)

@@ -10,7 +10,7 @@ import pytest
 
 from odometer.columns import CONTENT
 from odometer.operators import cleaning, model as mdl, profiling
-from odometer.plans import order_model, persistence, prepare as prep, upkeep
+from odometer.plans import order_model, persistence, prepare as prep, requests, upkeep
 from odometer.sources.tables import read_table
 from tests.conftest import SMALL
 
@@ -68,6 +68,11 @@ def test_request_versions_are_grouped_after_their_only_shuffle(spark):
     assert groupings(persistence.saved_model_score(spark, SMALL)) == ["Exchange", "HashAggregate", "HashAggregate"]
 
 
+def test_complete_requests_are_left_out_before_the_quarantine_shuffle(spark):
+    plan = plan_of(requests.incomplete_versions(spark, SMALL))
+    assert re.findall(r"^\(\d+\) (Filter|Exchange)", plan, flags=re.M) == ["Filter", "Exchange"]
+
+
 def test_order_features_prune_lineitem_and_aggregate_before_the_join(spark):
     orders = read_table(spark, SMALL, "orders").select("o_orderkey", "o_orderpriority", "o_orderdate")
     lineitem = read_table(spark, SMALL, "lineitem").select("l_orderkey", "l_quantity", "l_discount", "l_tax", "l_extendedprice")

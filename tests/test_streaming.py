@@ -150,6 +150,33 @@ def test_streaming_scores_equal_the_batch_upsert(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q1").select("request_id").distinct().count() == 2
 
 
+def test_a_micro_batch_is_scored_without_a_cached_copy(spark, scratch, monkeypatch):
+    fitted = prep.prepare(spark, SMALL, "test-uncached-model", save=True)
+    spark.createDataFrame(REQUEST_FILES[2], REQUEST_SCHEMA).write.parquet(f"{scratch}/landing/part-000")
+    source = StreamSource(f"{scratch}/landing/*", spark.createDataFrame([], REQUEST_SCHEMA).schema)
+    frame, copies = type(fitted.split), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: copies.append(df.columns) or persist(df, *level))
+    run_score_requests(spark, source, fitted.model_path, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    assert copies == []
+    assert sorted(r.request_id for r in predictions_of(spark.read.parquet(f"{scratch}/table")).collect()) == [1, 4]
+
+
+def test_every_incomplete_version_is_quarantined_once_with_all_its_columns(spark, scratch):
+    fitted = prep.prepare(spark, SMALL, "test-quarantine-model").model
+    # Made-up requests: copies, an incomplete version before a complete one, and no Origin or no time.
+    untimed = (*request(4, 0, weight=None)[:-1], None)
+    rows = [request(1, 0, accel=NAN), request(1, 0, accel=NAN), request(1, 2), request(2, 1, origin=None), request(3, 0), request(3, 4, weight=None, origin=None), untimed, untimed]
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    for _ in range(2):
+        upsert_predictions(fitted, spark.createDataFrame(rows, REQUEST_SCHEMA), table, quarantine, quarantine_all=True)
+        got = spark.read.parquet(quarantine)
+        timed = rows_set(got.filter("requested_at is not null"), spark.createDataFrame([], REQUEST_SCHEMA).columns)
+        assert repr(timed) == repr([rows[0], rows[5]])  # as text, in which NaN equals NaN
+        assert sorted(r.request_id for r in predictions_of(spark.read.parquet(table)).collect()) == [1, 2]
+    assert got.filter("requested_at is null").distinct().count() == 1
+
+
 @pytest.mark.parametrize(
     "streamed,batch",
     [
